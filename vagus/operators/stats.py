@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vagus.operators.series import running_sums
+from vagus.operators.series import position_index, running_sums
 
 # ---------------------------------------------------------------- z-scores
 
@@ -282,3 +282,24 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 512) -
     kern = F.exp(-z * z / 2) / (F.col("bw") * F.lit(math.sqrt(2 * math.pi)))
     dens = contrib.groupBy("variable", "k").agg(F.sum(kern).alias("_s"), F.first("x").alias("x"), F.first("n").alias("n"))
     return dens.select("variable", F.col("k").cast("int").alias("k"), "x", (F.col("_s") / F.col("n")).alias("density"))
+
+
+def row_positions(
+    df: DataFrame, keys: Sequence[str], col: str, tiebreak: Sequence[str], out: str, n_blocks: int = 128
+) -> DataFrame:
+    """1-based position of each row within ``keys`` ordered by ``col``, then ``tiebreak``.
+
+    Blocks are cut at approximate quantiles of ``col`` so that no group is
+    ordered in a single task; rows with a null ``col`` come first.
+    """
+    keys = list(keys)
+    probs = [i / n_blocks for i in range(1, n_blocks)]
+    cuts = df.where(F.col(col).isNotNull()).groupBy(*keys).agg(
+        F.percentile_approx(col, probs, 10000).alias("_cuts")
+    )
+    staged = df.join(cuts, keys, "left").withColumn(
+        "_vblk",
+        F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.size(F.filter("_cuts", lambda b: b < F.col(col)))),
+    )
+    res = position_index(staged.drop("_cuts"), keys, [col, *tiebreak], "_vblk", out="_pos")
+    return res.withColumn(out, F.col("_pos") + 1).drop("_vblk", "_pos")

@@ -57,19 +57,20 @@ def beat_series(beat_intervals: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS)
         {"_isum": F.col("ibi"), "_nulls": F.when(F.col("ibi").isNull(), 1).otherwise(0)},
         count_as="_n",
     )
-    return b.select(
+    out = b.select(
         *REC,
         (F.col("_n") - 1).cast("long").alias("idx"),
         "ibi",
         F.when(F.col("_nulls") == 0, F.bround(F.col("_isum") / 1000.0, 0)).cast("long").alias("time"),
         "_blk",
     )
+    return materialize(out, "beats")
 
 
 def _start_segments(labelled: DataFrame) -> DataFrame:
     """Keep beats whose carried label contains ``start``; strip `` start``."""
     kept = labelled.where(F.col(MARK).isNotNull() & F.col(f"{MARK}.marker_name").contains("start"))
-    return kept.select(
+    out = kept.select(
         *REC,
         F.col(f"{MARK}.marker").alias("marker"),
         remove_first(F.col(f"{MARK}.marker_name"), " start").alias("marker_name"),
@@ -78,6 +79,7 @@ def _start_segments(labelled: DataFrame) -> DataFrame:
         "time",
         "_blk",
     )
+    return materialize(out, "segments")
 
 
 def segment_beats(beats: DataFrame, markers: DataFrame) -> DataFrame:

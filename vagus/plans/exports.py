@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vagus.functions import base_name, parse_number, regex_group
 from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of
+from vagus.session import materialize
 from vagus.sources.tables import read_table
 
 # {id}_{session}_{measurement}.txt, or ..._{piece}.txt with a positive piece.
@@ -123,12 +124,13 @@ def unify_recordings(raw_exports: DataFrame, block_rows: int = DEFAULT_BLOCK_ROW
     offsets = block_offsets(lines, export_files(raw_exports))
     joined = lines.join(offsets, ["file_path", "_blk"])
     w = Window.partitionBy("file_path", "_blk").orderBy("line_no")
-    return joined.select(
+    out = joined.select(
         *RECORDING,
         (F.col("_first") + F.row_number().over(w) - 1).cast("long").alias("idx"),
         (F.col("time") + F.col("_shift")).alias("time"),
         "value",
     )
+    return materialize(out, "signals")
 
 
 def export_bad_lines(raw_exports: DataFrame) -> DataFrame:

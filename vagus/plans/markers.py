@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vagus.functions import parse_hms, parse_mmss, strip_ws
 from vagus.operators.series import block_of, position_index
+from vagus.session import materialize
 from vagus.sources.tables import read_table
 
 AAP_SHEET = "aap"
@@ -91,13 +92,14 @@ def clean_markers(
     m = m.where(F.col("marker").isNotNull())
     if excluded:
         m = m.where(~F.col("id").isin(list(excluded)))
-    return m.select(
+    out = m.select(
         "id",
         "session",
         "time",
         strip_ws("marker").alias("marker_name"),
         (F.col("_pos") + 1).cast("int").alias("marker"),
     )
+    return materialize(out, "markers")
 
 
 def puzzle_clock_factors(clock_lengths: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of, previous_values
 from vagus.operators.stats import group_zscore, mean_se
 from vagus.plans.exports import signals
 from vagus.plans.markers import clean_markers
+from vagus.session import materialize
 from vagus.sources.tables import read_table
 
 REC = ["id", "session"]
@@ -61,8 +62,11 @@ def downsample(df: DataFrame, keys: Sequence[str], from_hz: int, to_hz: int) ->
 
 
 def scr_downsampled(sig: DataFrame, from_hz: int = 256, to_hz: int = 32) -> DataFrame:
-    """Skin-conductance recordings at ``to_hz``: id, session, idx, time, value."""
-    return downsample(sig, REC, from_hz, to_hz)
+    """Skin-conductance recordings at ``to_hz``: id, session, idx, time, value.
+
+    Written once and reused by the later skin-conductance stages.
+    """
+    return materialize(downsample(sig, REC, from_hz, to_hz), "scr32")
 
 
 def scr_labelled_samples(
@@ -77,7 +81,7 @@ def scr_labelled_samples(
     staged = down.withColumn("_blk", block_of("idx", block_rows))
     labelled = label_exact(staged, marks, REC, (F.col("idx"), "tick"), ["idx"], "_blk")
     kept = labelled.where(F.col(MARK).isNotNull() & ~F.col(f"{MARK}.marker_name").contains(" end"))
-    return kept.select(
+    out = kept.select(
         *REC,
         "idx",
         "time",
@@ -86,6 +90,7 @@ def scr_labelled_samples(
         remove_first(F.col(f"{MARK}.marker_name"), " start").alias("marker_name"),
         "_blk",
     )
+    return materialize(out, "scr-labelled")
 
 
 def segment_positive_change(labelled: DataFrame) -> DataFrame:
@@ -100,9 +105,10 @@ def segment_positive_change(labelled: DataFrame) -> DataFrame:
 def scr_events(labelled: DataFrame) -> DataFrame:
     """Event scores with ``first_marker``, the label's lowest ordinal in the session."""
     seg = segment_positive_change(labelled)
-    return seg.groupBy("id", "session", "marker_name").agg(
+    events = seg.groupBy("id", "session", "marker_name").agg(
         F.avg("pos_change").alias("scr_increase"), F.min("marker").alias("first_marker")
     )
+    return materialize(events, "scr-events")
 
 
 def scr_reactivity(events: DataFrame, baseline: str = BASELINE) -> DataFrame:

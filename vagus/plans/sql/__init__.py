@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``NAME.sql`` file beside this module computes the query ``NAME`` over
+the input tables registered as views under their table names.  Tests run
+the SQL and the Spark job on the same tables and compare the rows.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of query name to its reference SQL text."""
+    out = {}
+    for entry in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return out

@@ -55,19 +55,22 @@ def cut_lineage(df: DataFrame, fallback: str | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` when the session names a shared checkpoint folder.
-
-    Used before a small table feeds both a whole-table statistic and the
-    rows it filters, so the chain that built the table runs once.  Without a
-    configured folder the lineage is kept and Spark recomputes instead.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Long pipelines cut their lineage at stage boundaries this way: later
+    stages plan against a small leaf instead of the whole chain, the stage is
+    computed once even when several branches use it, and a lost executor
+    costs a re-read rather than a recomputation from the raw inputs.  Without
+    a configured ``spark.checkpoint.dir`` the lineage is kept.
     """
-    root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         return df
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        df.sparkSession.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = f"{root.rstrip('/')}/vagus-{name}-{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
