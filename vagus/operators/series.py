@@ -47,6 +47,20 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def attach(df: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join per-block summaries back to rows, matching null keys too.
+
+    Null keys form their own group in aggregates and windows, so the join
+    back must treat two nulls as equal.
+    """
+    on = list(on)
+    renamed = summary.select(
+        *[F.col(c).alias(f"_on_{c}") for c in on], *[F.col(c) for c in summary.columns if c not in on]
+    )
+    cond = [df[c].eqNullSafe(renamed[f"_on_{c}"]) for c in on]
+    return df.join(renamed, cond, "left").drop(*[f"_on_{c}" for c in on])
+
+
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -75,7 +89,7 @@ def running_sums(
         *[F.coalesce(F.sum(c).over(carried_w), F.lit(0).cast(totals.schema[c].dataType)).alias(f"_o{c}") for c in parts],
     )
     inner_w = Window.partitionBy(*keys, *block).orderBy(*order).rowsBetween(_BEFORE, 0)
-    joined = staged.join(offsets, [*keys, *block], "left")
+    joined = attach(staged, offsets, [*keys, *block])
     out = joined.withColumns({c[3:]: F.sum(c).over(inner_w) + F.col(f"_o{c}") for c in parts})
     return out.drop(*parts, *[f"_o{c}" for c in parts])
 
@@ -115,7 +129,7 @@ def fill_down(
         *keys, *block, *[F.last(f"_b_{c}", ignorenulls=True).over(carried_w).alias(f"_c_{c}") for c in cols]
     )
     inner_w = Window.partitionBy(*keys, *block).orderBy(*order).rowsBetween(_BEFORE, 0)
-    joined = df.join(carried, [*keys, *block], "left")
+    joined = attach(df, carried, [*keys, *block])
     out = joined.withColumns(
         {c: F.coalesce(F.last(c, ignorenulls=True).over(inner_w), F.col(f"_c_{c}")) for c in cols}
     )
@@ -144,7 +158,7 @@ def previous_values(
         *keys, *block, *[F.lag(f"_b_{src}").over(prev_w).alias(f"_p_{src}") for src in cols]
     )
     inner_w = Window.partitionBy(*keys, *block).orderBy(*order)
-    joined = df.join(carried, [*keys, *block], "left").withColumn("_first", F.row_number().over(inner_w) == 1)
+    joined = attach(df, carried, [*keys, *block]).withColumn("_first", F.row_number().over(inner_w) == 1)
     out = joined.withColumns(
         {dst: F.when(F.col("_first"), F.col(f"_p_{src}")).otherwise(F.lag(src).over(inner_w)) for src, dst in cols.items()}
     )
