@@ -15,6 +15,7 @@ JOBS = {
     "unify_recordings": exports.unify_recordings_query,
     "export_bad_lines": exports.export_bad_lines_query,
     "export_file_inventory": exports.export_file_inventory_query,
+    "recording_quality": exports.recording_quality_query,
     "clean_markers": markers.clean_markers_query,
     "puzzle_clock_factors": markers.puzzle_clock_factors_query,
     "segment_beats": beats.segment_beats_query,

@@ -109,6 +109,34 @@ FROM ex_parsed p JOIN ex_files f USING (file_path)
 GROUP BY p.file_path
 """
 
+RECORDING_QUALITY = "WITH " + SIGNALS + """,
+steps AS (
+  SELECT *, time - lag(time) OVER w AS step, lag(value) OVER w AS pv
+  FROM signals WINDOW w AS (PARTITION BY id, session, measurement ORDER BY idx)
+),
+runs AS (
+  SELECT *, sum(CASE WHEN value IS NULL OR pv IS NULL OR value <> pv THEN 1 ELSE 0 END)
+              OVER (PARTITION BY id, session, measurement ORDER BY idx
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM steps
+),
+longest AS (
+  SELECT id, session, measurement, max(len) AS longest_flat_run
+  FROM (SELECT id, session, measurement, run, count(*) AS len FROM runs WHERE value IS NOT NULL
+        GROUP BY id, session, measurement, run)
+  GROUP BY id, session, measurement
+)
+SELECT r.id, r.session, r.measurement, count(*) AS n_samples,
+       count(*) FILTER (WHERE r.time IS NULL) AS n_missing_time,
+       count(*) FILTER (WHERE r.value IS NULL) AS n_missing_value,
+       count(*) FILTER (WHERE r.step <= 0) AS n_repeated_times,
+       count(*) FILTER (WHERE r.step > 1.5 / 256.0) AS n_time_gaps,
+       coalesce(any_value(l.longest_flat_run), 0) AS longest_flat_run,
+       max(r.time) AS last_time
+FROM runs r LEFT JOIN longest l USING (id, session, measurement)
+GROUP BY r.id, r.session, r.measurement
+"""
+
 # ---------------------------------------------------------------- markers
 
 CLEAN_MARKERS_CTE = f"""
@@ -560,6 +588,7 @@ def oracle_queries() -> dict[str, str]:
         "unify_recordings": UNIFY_RECORDINGS,
         "export_bad_lines": EXPORT_BAD_LINES,
         "export_file_inventory": EXPORT_FILE_INVENTORY,
+        "recording_quality": RECORDING_QUALITY,
         "clean_markers": CLEAN_MARKERS,
         "puzzle_clock_factors": PUZZLE_CLOCK_FACTORS,
         "segment_beats": SEGMENT_BEATS,

@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Stage tables written in this process:
+# (application, root, name, plan hash, input file listing hash) -> path.
+_STAGES: dict[tuple[str, str, str, int, int], str] = {}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vagus") -> SparkSession:
     """A local session with the settings the jobs are tuned for.
 
@@ -61,15 +66,22 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     Long pipelines cut their lineage at stage boundaries this way: later
     stages plan against a small leaf instead of the whole chain, the stage is
     computed once even when several branches use it, and a lost executor
-    costs a re-read rather than a recomputation from the raw inputs.  Without
-    a configured ``spark.checkpoint.dir`` the lineage is kept.
+    costs a re-read rather than a recomputation from the raw inputs.  Within
+    one application a stage with the same logical plan over the same input
+    files is written once and read by every later job that needs it.
+    Without a configured ``spark.checkpoint.dir`` the lineage is kept.
     """
     spark = df.sparkSession
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         return df
-    path = f"{root.rstrip('/')}/vagus-{name}-{uuid.uuid4().hex[:16]}"
-    df.write.mode("errorifexists").parquet(path)
+    files = hash(tuple(sorted(df.inputFiles())))
+    key = (spark.sparkContext.applicationId, root, name, df.semanticHash(), files)
+    path = _STAGES.get(key)
+    if path is None:
+        path = f"{root.rstrip('/')}/vagus-{name}-{uuid.uuid4().hex[:16]}"
+        df.write.mode("errorifexists").parquet(path)
+        _STAGES[key] = path
     return spark.read.parquet(path)
 
 
