@@ -75,11 +75,11 @@ def export_lines(raw_exports: DataFrame) -> DataFrame:
 def distinct_data_lines(raw_exports: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Distinct data lines, hash-partitioned by (file, block of line number)."""
     lines = export_lines(raw_exports.where(F.col("line_no") > PREAMBLE_LINES))
-    lines = lines.withColumn("_blk", block_of("line_no", block_rows)).repartition("file_path", "_blk")
-    return lines.dropDuplicates(["file_path", "_blk", "line_no"])
+    lines = lines.select("file_path", "line_no", "time", "value", block_of("line_no", block_rows).alias("_blk"))
+    return lines.repartition("file_path", "_blk").dropDuplicates(["file_path", "_blk", "line_no"])
 
 
-def block_offsets(lines: DataFrame, files: DataFrame) -> DataFrame:
+def block_offsets(lines: DataFrame) -> DataFrame:
     """Per (file, block): recording keys, first position and time shift.
 
     Files of a recording are ordered by piece (whole files first), then path.
@@ -95,8 +95,9 @@ def block_offsets(lines: DataFrame, files: DataFrame) -> DataFrame:
     per_file = blocks.groupBy("file_path").agg(
         F.sum("_n").alias("_fn"), F.max_by("_last_t", F.col("_last_line")).alias("_flast")
     )
-    recs = files.where(F.col("id").isNotNull()).withColumn("_piece", F.coalesce(F.col("piece"), F.lit(0)))
-    per_file = per_file.join(recs, ["file_path"])
+    # File names are parsed on the per-file summary: one row per file.
+    keyed = per_file.join(export_files(per_file), ["file_path"])
+    per_file = keyed.where(F.col("id").isNotNull()).withColumn("_piece", F.coalesce(F.col("piece"), F.lit(0)))
     earlier = Window.partitionBy(*RECORDING).orderBy("_piece", "file_path").rowsBetween(Window.unboundedPreceding, -1)
     prev_pieces = Window.partitionBy(*RECORDING).orderBy("_piece").rangeBetween(Window.unboundedPreceding, -1)
     per_file = per_file.select(
@@ -121,7 +122,7 @@ def unify_recordings(raw_exports: DataFrame, block_rows: int = DEFAULT_BLOCK_ROW
     ``idx`` is the zero-based position by piece, then line number.
     """
     lines = distinct_data_lines(raw_exports, block_rows)
-    offsets = block_offsets(lines, export_files(raw_exports))
+    offsets = block_offsets(lines)
     joined = lines.join(offsets, ["file_path", "_blk"])
     w = Window.partitionBy("file_path", "_blk").orderBy("line_no")
     out = joined.select(
