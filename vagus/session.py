@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -69,12 +70,14 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     costs a re-read rather than a recomputation from the raw inputs.  Within
     one application a stage with the same logical plan over the same input
     files is written once and read by every later job that needs it.
-    Without a configured ``spark.checkpoint.dir`` the lineage is kept.
+    Without a configured ``spark.checkpoint.dir`` the stage is persisted in
+    executor memory and disk instead, which still cuts planning but keeps the
+    lineage for recovery.
     """
     spark = df.sparkSession
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     files = hash(tuple(sorted(df.inputFiles())))
     key = (spark.sparkContext.applicationId, root, name, df.semanticHash(), files)
     path = _STAGES.get(key)
