@@ -581,6 +581,156 @@ SELECT id, session, idx // 2 AS idx, (idx // 2) / 128.0 AS time, avg(corrected)
 FROM trend GROUP BY id, session, idx // 2
 """
 
+# --------------------------------------------------------------- analysis
+
+ANALYSIS_CTE = CORRECTED_CTE + """,
+pc_rows AS (SELECT DISTINCT * FROM participants WHERE regexp_replace(KOD, '\\s', '', 'g') <> ''),
+pc_codes AS (SELECT *, regexp_replace(KOD, '^\\s+|\\s+$', '', 'g') AS code FROM pc_rows),
+covariates AS (
+  SELECT CASE WHEN length(code) < 3 THEN lpad(code, 3, '0') ELSE code END || 'S' AS id,
+         CASE WHEN sex_0_1 = 0 THEN 'female' WHEN sex_0_1 IS NOT NULL THEN 'male' END AS sex,
+         eletkor AS age, TotTrauma_all_GY AS trauma_sum,
+         minRT, meanRT, Alert, Ori, Exec, Incong_acc, FAC1_6, FAC2_6, FAC3_6
+  FROM pc_codes
+),
+hrv_cells AS (
+  SELECT id, 'rmssd' AS measure, session AS task, marker AS trial, rmssd AS value FROM second_pass WHERE rmssd IS NOT NULL
+  UNION ALL
+  SELECT id, 'meanhr', session, marker, meanhr FROM second_pass WHERE meanhr IS NOT NULL
+),
+analysis_long AS (
+  SELECT c.id, c.sex, c.age, c.trauma_sum, c.minRT, c.meanRT, c.Alert, c.Ori, c.Exec, c.Incong_acc,
+         c.FAC1_6, c.FAC2_6, c.FAC3_6, h.measure, h.task, h.trial, h.value
+  FROM covariates c JOIN hrv_cells h USING (id)
+),
+analysis_tidy AS (
+  SELECT id, sex, age, trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, FAC1_6, FAC2_6, FAC3_6, task, trial,
+         max(value) FILTER (WHERE measure = 'rmssd') AS rmssd,
+         max(value) FILTER (WHERE measure = 'meanhr') AS meanhr
+  FROM analysis_long
+  GROUP BY id, sex, age, trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, FAC1_6, FAC2_6, FAC3_6, task, trial
+),
+analysis_baseline AS (SELECT * FROM analysis_tidy WHERE task = 'AAP' AND trial = 1)"""
+
+ANALYSIS_LONG = "WITH " + ANALYSIS_CTE + """
+SELECT * FROM analysis_long
+"""
+
+ANALYSIS_TIDY = "WITH " + ANALYSIS_CTE + """
+SELECT * FROM analysis_tidy
+"""
+
+ANALYSIS_BASELINE = "WITH " + ANALYSIS_CTE + """
+SELECT * FROM analysis_baseline
+"""
+
+PARTICIPANT_TASK_MEANS = "WITH " + ANALYSIS_CTE + """
+SELECT id, task, trauma_sum, age, sex,
+       CASE WHEN count(rmssd) = count(*) THEN avg(rmssd) END AS avg_rmssd,
+       CASE WHEN count(meanhr) = count(*) THEN avg(meanhr) END AS avg_hr
+FROM analysis_tidy WHERE trauma_sum IS NOT NULL
+GROUP BY id, task, trauma_sum, age, sex
+"""
+
+TASK_TRIAL_MEAN_SE = "WITH " + ANALYSIS_CTE + """
+SELECT measure, task, trial, count(*) AS n,
+       CASE WHEN count(value) = count(*) THEN avg(value) END AS avg_metric,
+       CASE WHEN count(value) = count(*) AND count(*) > 1 THEN stddev_samp(value) / sqrt(count(*)) END AS se_metric
+FROM analysis_long GROUP BY measure, task, trial
+"""
+
+BASELINE_CORRELATION_MATRIX = "WITH " + ANALYSIS_CTE + """,
+pairs AS (SELECT * FROM (VALUES BASE_PAIRS) t(k, var1, var2)),
+long AS (
+  UNPIVOT (SELECT row_number() OVER () AS rid, trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, rmssd, meanhr
+           FROM analysis_baseline)
+  ON trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, rmssd, meanhr INTO NAME variable VALUE v
+),
+joined AS (
+  SELECT p.var1, p.var2, a.v AS y, b.v AS x
+  FROM pairs p JOIN long a ON a.variable = p.var1 JOIN long b ON b.variable = p.var2 AND b.rid = a.rid
+)
+SELECT p.var1, p.var2, coalesce(g.n, 0) AS n,
+       CASE WHEN g.n >= 2 AND g.sxx > 0 AND g.syy > 0 THEN g.sxy / sqrt(g.sxx * g.syy) END AS r
+FROM pairs p LEFT JOIN (
+  SELECT var1, var2, regr_count(y, x) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy
+  FROM joined GROUP BY var1, var2
+) g USING (var1, var2)
+""".replace("BASE_PAIRS", "(1, 'trauma_sum', 'minRT'), (2, 'trauma_sum', 'meanRT'), (3, 'trauma_sum', 'Alert'), (4, 'trauma_sum', 'Ori'), (5, 'trauma_sum', 'Exec'), (6, 'trauma_sum', 'Incong_acc'), (7, 'trauma_sum', 'rmssd'), (8, 'trauma_sum', 'meanhr'), (9, 'minRT', 'meanRT'), (10, 'minRT', 'Alert'), (11, 'minRT', 'Ori'), (12, 'minRT', 'Exec'), (13, 'minRT', 'Incong_acc'), (14, 'minRT', 'rmssd'), (15, 'minRT', 'meanhr'), (16, 'meanRT', 'Alert'), (17, 'meanRT', 'Ori'), (18, 'meanRT', 'Exec'), (19, 'meanRT', 'Incong_acc'), (20, 'meanRT', 'rmssd'), (21, 'meanRT', 'meanhr'), (22, 'Alert', 'Ori'), (23, 'Alert', 'Exec'), (24, 'Alert', 'Incong_acc'), (25, 'Alert', 'rmssd'), (26, 'Alert', 'meanhr'), (27, 'Ori', 'Exec'), (28, 'Ori', 'Incong_acc'), (29, 'Ori', 'rmssd'), (30, 'Ori', 'meanhr'), (31, 'Exec', 'Incong_acc'), (32, 'Exec', 'rmssd'), (33, 'Exec', 'meanhr'), (34, 'Incong_acc', 'rmssd'), (35, 'Incong_acc', 'meanhr'), (36, 'rmssd', 'meanhr')")
+
+
+def _histogram_sql(values: str, bins: int, keyed: bool) -> str:
+    key = "metric, " if keyed else ""
+    key_join = "USING (metric)" if keyed else "ON TRUE"
+    return f"""
+hist_values AS ({values}),
+hist_stats AS (SELECT {key}min(v) AS lo, max(v) AS hi FROM hist_values WHERE v IS NOT NULL {"GROUP BY metric" if keyed else ""}),
+hist_binned AS (
+  SELECT {"h.metric, " if keyed else ""}
+         CASE WHEN s.hi = s.lo THEN 1
+              ELSE least(CAST(floor((h.v - s.lo) / ((s.hi - s.lo) / {bins})) AS INTEGER) + 1, {bins}) END AS bin
+  FROM hist_values h JOIN hist_stats s {key_join} WHERE h.v IS NOT NULL
+),
+hist_counts AS (SELECT {key}bin, count(*) AS n FROM hist_binned GROUP BY {key}bin),
+hist_grid AS (
+  SELECT {"s.metric, " if keyed else ""}CAST(b.bin AS INTEGER) AS bin,
+         CASE WHEN s.hi = s.lo THEN s.lo ELSE s.lo + (b.bin - 1) * ((s.hi - s.lo) / {bins}) END AS lo,
+         CASE WHEN s.hi = s.lo THEN s.hi ELSE s.lo + b.bin * ((s.hi - s.lo) / {bins}) END AS hi
+  FROM hist_stats s, range(1, {bins + 1}) b(bin)
+)
+SELECT {"g.metric, " if keyed else ""}g.bin, g.lo, g.hi, coalesce(c.n, 0) AS n
+FROM hist_grid g LEFT JOIN hist_counts c ON {"g.metric = c.metric AND " if keyed else ""}g.bin = c.bin
+"""
+
+
+_REPORT_LONG = " UNION ALL ".join(
+    f"SELECT '{m}' AS metric, {m} AS v FROM upper_pass" for m in ['rmssd', 'hf_abs', 'lf_abs', 'hf_percent', 'meanhr', 'sdnn', 'recordingtime_s']
+)
+
+HRV_METRIC_HISTOGRAMS = "WITH " + RESULTS_CTE + """,
+imported_stats AS (SELECT avg(rmssd) AS mu, stddev_samp(rmssd) AS sd FROM imported),
+upper_pass AS (SELECT i.* FROM imported i, imported_stats st WHERE st.sd > 0 AND (i.rmssd - st.mu) / st.sd < 3),
+""" + _histogram_sql(_REPORT_LONG, 30, True)
+
+LOG_HF_HISTOGRAM = "WITH " + RESULTS_CTE + """,
+""" + _histogram_sql("SELECT ln(hf_abs) AS v FROM imported WHERE hf_abs > 0", 60, False)
+
+HRV_METRIC_BOX_STATS = "WITH " + RESULTS_CTE + """,
+long AS (
+  SELECT 'rmssd' AS metric, rmssd AS v FROM imported UNION ALL
+  SELECT 'hf_abs', hf_abs FROM imported UNION ALL
+  SELECT 'hf_percent', hf_percent FROM imported
+),
+q AS (
+  SELECT metric, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3
+  FROM long WHERE v IS NOT NULL GROUP BY metric
+)
+SELECT q.metric, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(l.v) FILTER (WHERE l.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(l.v) FILTER (WHERE l.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE l.v < q.q1 - 1.5 * (q.q3 - q.q1) OR l.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN long l ON l.metric = q.metric AND l.v IS NOT NULL
+GROUP BY q.metric, q.n, q.q1, q.median, q.q3
+"""
+
+IBI_ARTIFACT_FLAGS = "WITH " + BEATS_CTE + """,
+diffs AS (
+  SELECT *, abs(ibi - lag(ibi) OVER (PARTITION BY id, session, marker ORDER BY idx)) AS diff FROM exact_segments
+),
+crit AS (
+  SELECT id, session, marker,
+         ((3.32 * (quantile_cont(diff, 0.75) - quantile_cont(diff, 0.25)) / 2
+           + (any_value(med) - 2.9 * (quantile_cont(diff, 0.75) - quantile_cont(diff, 0.25)) / 2) / 3) / 2) AS criterion
+  FROM diffs JOIN (SELECT id, session, marker, quantile_cont(ibi, 0.5) AS med FROM diffs GROUP BY id, session, marker)
+       USING (id, session, marker)
+  WHERE diff IS NOT NULL
+  GROUP BY id, session, marker
+)
+SELECT d.id, d.session, d.marker, d.idx, d.ibi, d.diff, c.criterion, coalesce(d.diff > c.criterion, false) AS flagged
+FROM diffs d LEFT JOIN crit c USING (id, session, marker)
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Map of query name to its reference SQL."""
@@ -615,6 +765,16 @@ def oracle_queries() -> dict[str, str]:
         "scr_event_mean_se": SCR_EVENT_MEAN_SE,
         "scr_by_category": SCR_BY_CATEGORY,
         "scr_category_mean_se": SCR_CATEGORY_MEAN_SE,
+        "analysis_long": ANALYSIS_LONG,
+        "analysis_tidy": ANALYSIS_TIDY,
+        "analysis_baseline": ANALYSIS_BASELINE,
+        "participant_task_means": PARTICIPANT_TASK_MEANS,
+        "task_trial_mean_se": TASK_TRIAL_MEAN_SE,
+        "baseline_correlation_matrix": BASELINE_CORRELATION_MATRIX,
+        "hrv_metric_histograms": HRV_METRIC_HISTOGRAMS,
+        "log_hf_histogram": LOG_HF_HISTOGRAM,
+        "hrv_metric_box_stats": HRV_METRIC_BOX_STATS,
+        "ibi_artifact_flags": IBI_ARTIFACT_FLAGS,
         "pulse_drift_trend": PULSE_DRIFT_TREND,
         "condition_pulse": CONDITION_PULSE,
     }
