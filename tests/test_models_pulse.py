@@ -78,3 +78,39 @@ def test_synthetic_pulse_gives_back_its_intervals(spark):
     assert len(values) >= 45
     assert np.all(np.abs(inner - 800.0) <= 1000.0 / 128 + 1e-9)
     assert abs(inner.mean() - 800.0) < 1.0
+
+
+def test_moderation_models_match_numpy(spark, data_root):
+    import os
+
+    from vagus.plans.analysis import baseline_of
+    from vagus.plans.models import orienting_moderation_ols_query, moderation_variance_inflation_query
+
+    root = os.path.join(data_root, "sf0.1")
+    base = baseline_of(spark, root).toPandas()
+    got = {(r.model, r.term): r for r in orienting_moderation_ols_query(spark, root).collect()}
+    vifs = {(r.model, r.term): r.vif for r in moderation_variance_inflation_query(spark, root).collect()}
+    for model, moderator in [("hr", "meanhr"), ("rmssd", "rmssd")]:
+        z = {}
+        for c in ["Ori", moderator, "FAC1_6"]:
+            v = base[c].astype(float)
+            z[c] = (v - v.mean()) / v.std(ddof=1)
+        frame = np.column_stack([z["Ori"], z[moderator], z["FAC1_6"]])
+        frame = frame[~np.isnan(frame).any(axis=1)]
+        y, x, f = frame[:, 0], frame[:, 1], frame[:, 2]
+        design = np.column_stack([np.ones(len(y)), x, f, x * f])
+        beta, *_ = np.linalg.lstsq(design, y, rcond=None)
+        resid = y - design @ beta
+        s2 = resid @ resid / (len(y) - 4)
+        se = np.sqrt(np.diag(s2 * np.linalg.inv(design.T @ design)))
+        for i, term in enumerate(["intercept", "x", "fac1", "x_by_fac1"]):
+            assert math.isclose(got[(model, term)].estimate, beta[i], rel_tol=1e-7, abs_tol=1e-9)
+            assert math.isclose(got[(model, term)].se, se[i], rel_tol=1e-7)
+            assert got[(model, term)].n == len(y)
+        preds = design[:, 1:]
+        for j, term in enumerate(["x", "fac1", "x_by_fac1"]):
+            others = np.column_stack([np.ones(len(y))] + [preds[:, k] for k in range(3) if k != j])
+            coef, *_ = np.linalg.lstsq(others, preds[:, j], rcond=None)
+            r = preds[:, j] - others @ coef
+            r2 = 1 - (r @ r) / ((preds[:, j] - preds[:, j].mean()) @ (preds[:, j] - preds[:, j].mean()))
+            assert math.isclose(vifs[(model, term)], 1 / (1 - r2), rel_tol=1e-7)
