@@ -330,18 +330,21 @@ def mixed_model(
     """Random-intercept model by REML, with an optional crossed factor of few levels."""
     names = list(terms)
     xs = list(terms.values())
-    xtx, n = cross_products(rows, xs)
-    keep = kept_columns(xtx)
-    dropped = [names[j] for j in range(len(names)) if j not in keep]
-    names = [names[j] for j in keep]
-    xs = [xs[j] for j in keep]
-    cols = [*xs, y]
     levels: list = []
+    cols = [*xs, y]
     if crossed is not None:
         levels = [r[0] for r in rows.select(crossed).distinct().orderBy(crossed).collect()]
         cols += [F.when(F.col(crossed) == lv, 1.0).otherwise(0.0) for lv in levels]
-    ata, _ = cross_products(rows, cols)
-    sizes = group_moments(rows, group, cols)
+    # One pass for all cross-products; aliased columns are then sliced out.
+    full, n = cross_products(rows, cols)
+    sizes_full = group_moments(rows, group, cols)
+    k = len(names)
+    keep = kept_columns(full[:k, :k])
+    dropped = [names[j] for j in range(k) if j not in keep]
+    names = [names[j] for j in keep]
+    index = keep + list(range(k, len(cols)))
+    ata = full[np.ix_(index, index)]
+    sizes = [(ni, cnt, ss[np.ix_(index, index)]) for ni, cnt, ss in sizes_full]
     p = len(names)
     reml = _Reml(ata, sizes, p, len(levels), n)
     if crossed is None:
