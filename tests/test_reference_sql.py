@@ -39,6 +39,7 @@ JOBS = {
     "participant_task_means": analysis.participant_task_means_query,
     "task_trial_mean_se": analysis.task_trial_mean_se_query,
     "baseline_correlation_matrix": analysis.baseline_correlation_matrix_query,
+    "baseline_density": analysis.baseline_density_query,
     "hrv_metric_histograms": hrv.hrv_metric_histograms_query,
     "log_hf_histogram": hrv.log_hf_histogram_query,
     "hrv_metric_box_stats": hrv.hrv_metric_box_stats_query,
@@ -57,7 +58,7 @@ JOBS = {
 }
 
 TABLES = ["raw_exports", "marker_sheets", "clock_lengths", "beat_intervals", "corrected_beats", "hrv_results", "participants"]
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = os.environ.get("REFERENCE_FOLDERS", "sf0.001,odd").split(",")
 
 
 def _norm(v):

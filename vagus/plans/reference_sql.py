@@ -732,6 +732,32 @@ FROM diffs d LEFT JOIN crit c USING (id, session, marker)
 """
 
 
+BASELINE_DENSITY = "WITH " + ANALYSIS_CTE + """,
+dens_values AS (
+  UNPIVOT (SELECT trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, rmssd, meanhr FROM analysis_baseline)
+  ON trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, rmssd, meanhr INTO NAME variable VALUE v
+),
+dens_stats AS (
+  SELECT variable, count(*) AS n, stddev_samp(v) AS sd, min(v) AS vmin, max(v) AS vmax,
+         quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+  FROM dens_values WHERE v IS NOT NULL GROUP BY variable
+),
+dens_bw AS (
+  SELECT *, 0.9 * (CASE WHEN q3 - q1 > 0 THEN least(sd, (q3 - q1) / 1.34) ELSE sd END) * pow(n, -0.2) AS bw
+  FROM dens_stats WHERE n >= 2 AND sd > 0
+),
+dens_grid AS (
+  SELECT variable, CAST(k AS INTEGER) AS k, n, bw,
+         (vmin - 3 * bw) + k * ((vmax + 3 * bw) - (vmin - 3 * bw)) / 511 AS x
+  FROM dens_bw, range(0, 512) t(k)
+)
+SELECT g.variable, g.k, g.x,
+       sum(exp(-((g.x - d.v) / g.bw) * ((g.x - d.v) / g.bw) / 2) / (g.bw * sqrt(2 * pi()))) / any_value(g.n) AS density
+FROM dens_grid g JOIN dens_values d ON d.variable = g.variable AND d.v IS NOT NULL
+GROUP BY g.variable, g.k, g.x
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Map of query name to its reference SQL."""
     return {
@@ -771,6 +797,7 @@ def oracle_queries() -> dict[str, str]:
         "participant_task_means": PARTICIPANT_TASK_MEANS,
         "task_trial_mean_se": TASK_TRIAL_MEAN_SE,
         "baseline_correlation_matrix": BASELINE_CORRELATION_MATRIX,
+        "baseline_density": BASELINE_DENSITY,
         "hrv_metric_histograms": HRV_METRIC_HISTOGRAMS,
         "log_hf_histogram": LOG_HF_HISTOGRAM,
         "hrv_metric_box_stats": HRV_METRIC_BOX_STATS,
