@@ -139,6 +139,7 @@ def test_time_domain_metrics(spark):
 
 
 def test_beat_times_round_half_even_and_stop_at_missing(spark):
+    # Beat files are made up for the test.
     rows = [("IBIs_from_001S_AAP_BVP.txt", i + 1, v) for i, v in enumerate([500.0, 1000.0, 1000.0, 1000.0])]
     rows += [("x_IBIs_from_002S_AAP_BVP.txt", i + 1, v) for i, v in enumerate([1000.0, None, 1000.0])]
     rows += [rows[0]]  # a repeated line counts once
@@ -161,6 +162,7 @@ def test_exact_and_asof_labelling(spark):
 
 
 def test_clean_markers_clock_factor_and_ordinal_gaps(spark):
+    # Marker rows and clock lengths are made up for the test.
     sheets = spark.createDataFrame(
         [
             ("puzzle", 1, "001S", "Puzzle", "0:00:10", "A start", None),
