@@ -266,3 +266,19 @@ def test_spline_restores_ramp_and_spectrum_finds_hf_power():
     lf, hf, pct = segment_spectrum(np.array(ibis))
     assert abs(hf - 800) / 800 < 0.02 and lf < 1 and pct > 99
     assert segment_spectrum(np.array([800.0] * 20)) == (None, None, None)
+
+
+def test_negative_change_and_column_selection(spark):
+    from vagus.operators.columns import select_columns
+
+    vals = [10, 11, 9, 8, 16, 7, 8, 9, 10, 5]
+    df = spark.createDataFrame(
+        [("a", "AAP", 1, "X", i, float(v), 0) for i, v in enumerate(vals)],
+        "id string, session string, marker int, marker_name string, idx long, value double, _blk long",
+    )
+    assert close(segment_positive_change(df, "negative").collect()[0].pos_change, -17 / 9)
+    assert close(segment_positive_change(df, "both").collect()[0].pos_change, -5 / 9)
+    wide = spark.createDataFrame([(1, 2, 3, 4, 5)], "KOD int, minRT int, meanRT int, Ori int, FAC1_6 int")
+    assert select_columns(wide, "minRT:Ori", "FAC*").columns == ["minRT", "meanRT", "Ori", "FAC1_6"]
+    assert select_columns(wide, 0, drop=True).columns == ["minRT", "meanRT", "Ori", "FAC1_6"]
+    assert select_columns(wide, "KOD", rename={"KOD": "code"}).columns == ["code"]

@@ -93,13 +93,22 @@ def scr_labelled_samples(
     return materialize(out, "scr-labelled")
 
 
-def segment_positive_change(labelled: DataFrame) -> DataFrame:
-    """Mean positive change per segment (id, session, marker_name, marker)."""
+def segment_positive_change(labelled: DataFrame, direction: str = "positive") -> DataFrame:
+    """Mean change per segment (id, session, marker_name, marker) in one direction.
+
+    Successive differences in idx order; with ``direction='positive'`` falls
+    count as zero, with ``'negative'`` rises count as zero, and any other
+    direction keeps every difference.  Zeros stay in the mean's denominator.
+    The result column is ``pos_change``.
+    """
     seg = ["id", "session", "marker"]
     p = previous_values(labelled, {"value": "_prev"}, seg, ["idx"], "_blk")
     d = F.col("value") - F.col("_prev")
-    rise = F.when(d < 0, F.lit(0.0)).otherwise(d)
-    return p.groupBy("id", "session", "marker_name", "marker").agg(F.avg(rise).alias("pos_change"))
+    if direction == "positive":
+        d = F.when(d < 0, F.lit(0.0)).otherwise(d)
+    elif direction == "negative":
+        d = F.when(d > 0, F.lit(0.0)).otherwise(d)
+    return p.groupBy("id", "session", "marker_name", "marker").agg(F.avg(d).alias("pos_change"))
 
 
 def scr_events(labelled: DataFrame) -> DataFrame:
