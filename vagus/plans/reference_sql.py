@@ -765,6 +765,11 @@ def oracle_queries() -> dict[str, str]:
         "export_bad_lines": EXPORT_BAD_LINES,
         "export_file_inventory": EXPORT_FILE_INVENTORY,
         "recording_quality": RECORDING_QUALITY,
+        # Incremental jobs end equal to their batch jobs over the whole inputs.
+        "export_stream_ingest": UNIFY_RECORDINGS,
+        "marker_table_upsert": CLEAN_MARKERS,
+        "scr_event_upsert": SCR_REACTIVITY,
+        "hrv_summary_incremental": HRV_SUMMARY,
         "clean_markers": CLEAN_MARKERS,
         "puzzle_clock_factors": PUZZLE_CLOCK_FACTORS,
         "segment_beats": SEGMENT_BEATS,
