@@ -6,7 +6,8 @@ empty), the signal table partitioned by measurement with one time,value
 file per recording, the quarantine of bad export lines, the 32 Hz
 skin-conductance table and the reactivity, category and strongest-event
 tables, the conditioned pulse table with each recording packed as one line,
-one interval file per event segment, and the HRV summary tables.
+one interval file per event segment (exact-second and as-of segmentation),
+and the HRV summary tables.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ def write_products(spark: SparkSession, data: str, out: str) -> None:
     beat = beats.beat_series(read_table(spark, data, "beat_intervals"))
     seg = beats.segment_beats(beat, clean)
     write_per_key(seg, ["id", "session", "marker"], "idx", ["ibi"], at("interval_segments"))
+    seg_asof = beats.segment_beats_asof(beat, clean)
+    write_per_key(seg_asof, ["id", "session", "marker"], "idx", ["ibi"], at("interval_segments_asof"))
 
     segments = hrv.filtered_segments(read_table(spark, data, "corrected_beats"))
     write_per_key(segments, ["id", "session", "marker"], "idx", ["ibi"], at("corrected_segments_kept"))
