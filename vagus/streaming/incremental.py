@@ -21,6 +21,7 @@ the session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -35,7 +36,6 @@ from vagus.plans.beats import segment_metrics
 from vagus.plans.hrv import CORRECTED_FILE_PATTERN, SEGMENT, filtered_segments, marker_names, segment_keys_by_file
 from vagus.plans.markers import clean_markers
 from vagus.plans.scr import scr_downsampled, scr_events, scr_labelled_samples, scr_reactivity
-from vagus.session import checkpoint_root
 from vagus.sources.tables import SCHEMAS
 
 BUCKETS = 64
@@ -129,8 +129,19 @@ def run(
         query.awaitTermination()
 
 
-def work_folder(spark: SparkSession, name: str, fallback: str | None = None) -> str:
-    return os.path.join(checkpoint_root(spark, fallback), f"vagus-stream-{name}-{uuid.uuid4().hex[:12]}")
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one incremental job's store and progress.
+
+    It lives under the shared ``spark.checkpoint.dir``.  Only a local-mode
+    session without that setting falls back to a new local temporary folder;
+    a cluster session without it is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage for incremental jobs")
+        root = tempfile.mkdtemp(prefix="vagus-")
+    return os.path.join(root, f"vagus-stream-{name}-{uuid.uuid4().hex[:12]}")
 
 
 # ------------------------------------------------------------------ keying
