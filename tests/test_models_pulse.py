@@ -114,3 +114,24 @@ def test_moderation_models_match_numpy(spark, data_root):
             r = preds[:, j] - others @ coef
             r2 = 1 - (r @ r) / ((preds[:, j] - preds[:, j].mean()) @ (preds[:, j] - preds[:, j].mean()))
             assert math.isclose(vifs[(model, term)], 1 / (1 - r2), rel_tol=1e-7)
+
+
+def test_wide_table_cells_equal_summary_rows(spark, data_root):
+    import os
+
+    from vagus.plans.hrv import hrv_wide, summary_of
+
+    summary = summary_of(spark, os.path.join(data_root, "odd"))
+    wide = hrv_wide(summary)
+    cells = {}
+    for row in wide.collect():
+        for name, value in row.asDict().items():
+            if name != "id" and value is not None:
+                cells[(row["id"], name)] = value
+    expected = {}
+    for r in summary.collect():
+        expected[(r.id, f"rmssd_{r.session}_{r.marker}")] = r.rmssd
+        expected[(r.id, f"meanhr_{r.session}_{r.marker}")] = r.meanhr
+    assert cells == {k: v for k, v in expected.items() if v is not None}
+    metrics = [c.split("_")[0] for c in wide.columns[1:]]
+    assert metrics == sorted(metrics, key=lambda m: m != "rmssd")
