@@ -135,3 +135,32 @@ def test_wide_table_cells_equal_summary_rows(spark, data_root):
     assert cells == {k: v for k, v in expected.items() if v is not None}
     metrics = [c.split("_")[0] for c in wide.columns[1:]]
     assert metrics == sorted(metrics, key=lambda m: m != "rmssd")
+
+
+def test_trial_model_on_real_rows_matches_dense_reml(spark, data_root):
+    import os
+
+    from vagus.plans.analysis import tidy_of
+    from vagus.plans.models import trial_model_fit
+
+    tidy = tidy_of(spark, os.path.join(data_root, "sf0.1"))
+    fit = trial_model_fit(tidy, "rmssd", "AAP")
+    rows = tidy.where("task = 'AAP' AND rmssd IS NOT NULL AND trial IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL")
+    pdf = rows.toPandas()
+    levels = sorted(pdf["trial"].unique())
+    cols = {"intercept": np.ones(len(pdf))}
+    for lv in levels[1:]:
+        cols[f"trial_{lv}"] = (pdf["trial"] == lv).astype(float).to_numpy()
+    cols["sex_male"] = (pdf["sex"] == "male").astype(float).to_numpy()
+    cols["age"] = pdf["age"].astype(float).to_numpy()
+    x = np.column_stack([cols[t] for t in fit.terms])
+    y = pdf["rmssd"].to_numpy(dtype=float)
+    ids = sorted(pdf["id"].unique())
+    z1 = np.column_stack([(pdf["id"] == i).astype(float).to_numpy() for i in ids])
+    z2 = np.zeros((len(y), 0))
+    lam = fit.var_groups["id"] / fit.sigma2
+    best, b, rss = _dense_criterion(x, y, z1, z2, lam, 0.0)
+    assert np.allclose(fit.beta, b, rtol=1e-7, atol=1e-7)
+    assert math.isclose(fit.sigma2, rss / (len(y) - x.shape[1]), rel_tol=1e-7)
+    for factor in (0.9, 1.1):
+        assert _dense_criterion(x, y, z1, z2, lam * factor, 0.0)[0] >= best - 1e-7
