@@ -164,3 +164,37 @@ def test_trial_model_on_real_rows_matches_dense_reml(spark, data_root):
     assert math.isclose(fit.sigma2, rss / (len(y) - x.shape[1]), rel_tol=1e-7)
     for factor in (0.9, 1.1):
         assert _dense_criterion(x, y, z1, z2, lam * factor, 0.0)[0] >= best - 1e-7
+
+
+def test_label_session_model_drops_only_aliased_terms(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from vagus.operators.stats import global_zscore
+    from vagus.plans.hrv import second_pass, summary_of
+    from vagus.plans.models import CHILD_ID, label_session_fit
+
+    kept = second_pass(summary_of(spark, os.path.join(data_root, "sf0.1")))
+    fit = label_session_fit(kept)
+    rows = kept.where(F.col("id").rlike(CHILD_ID))
+    pdf = rows.withColumn("y", global_zscore(rows, "rmssd")).where("y IS NOT NULL AND marker_name IS NOT NULL").toPandas()
+    labels = sorted(pdf["marker_name"].unique())
+    puzzle = (pdf["session"] == "PUZZLE").astype(float).to_numpy()
+    cols = {"intercept": np.ones(len(pdf))}
+    for lb in labels[1:]:
+        cols[f"marker_name:{lb}"] = (pdf["marker_name"] == lb).astype(float).to_numpy()
+    cols["session:PUZZLE"] = puzzle
+    for lb in labels[1:]:
+        cols[f"marker_name:{lb}&session:PUZZLE"] = (pdf["marker_name"] == lb).astype(float).to_numpy() * puzzle
+    assert fit.dropped, "label by session is rank-deficient"
+    x_kept = np.column_stack([cols[t] for t in fit.terms])
+    assert np.linalg.matrix_rank(x_kept) == len(fit.terms)
+    for term in fit.dropped:
+        assert np.linalg.matrix_rank(np.column_stack([x_kept, cols[term]])) == len(fit.terms)
+    y = pdf["y"].to_numpy(dtype=float)
+    ids = sorted(pdf["id"].unique())
+    z1 = np.column_stack([(pdf["id"] == i).astype(float).to_numpy() for i in ids])
+    lam = fit.var_groups["id"] / fit.sigma2
+    _, b, _ = _dense_criterion(x_kept, y, z1, np.zeros((len(y), 0)), lam, 0.0)
+    assert np.allclose(fit.beta, b, rtol=1e-6, atol=1e-8)
