@@ -198,3 +198,36 @@ def test_label_session_model_drops_only_aliased_terms(spark, data_root):
     lam = fit.var_groups["id"] / fit.sigma2
     _, b, _ = _dense_criterion(x_kept, y, z1, np.zeros((len(y), 0)), lam, 0.0)
     assert np.allclose(fit.beta, b, rtol=1e-6, atol=1e-8)
+
+
+def test_crossed_model_on_real_rows_matches_dense_reml(spark, data_root):
+    import os
+
+    from vagus.plans.analysis import tidy_of
+    from vagus.plans.models import crossed_model_fit
+
+    tidy = tidy_of(spark, os.path.join(data_root, "sf0.1"))
+    fit = crossed_model_fit(tidy, "meanhr")
+    pdf = tidy.toPandas()
+    trauma = pdf["trauma_sum"].astype(float)
+    pdf["z"] = (trauma - trauma.mean()) / trauma.std(ddof=1)
+    pdf = pdf[pdf["meanhr"].notna() & pdf["task"].notna() & pdf["trauma_sum"].notna() & pdf["sex"].notna() & pdf["age"].notna()]
+    puzzle = (pdf["task"] == "PUZZLE").astype(float).to_numpy()
+    cols = {
+        "intercept": np.ones(len(pdf)),
+        "task_PUZZLE": puzzle,
+        "z_trauma": pdf["z"].to_numpy(),
+        "task_PUZZLE_by_z_trauma": puzzle * pdf["z"].to_numpy(),
+        "sex_male": (pdf["sex"] == "male").astype(float).to_numpy(),
+        "age": pdf["age"].astype(float).to_numpy(),
+    }
+    x = np.column_stack([cols[t] for t in fit.terms])
+    y = pdf["meanhr"].to_numpy(dtype=float)
+    z1 = np.column_stack([(pdf["id"] == i).astype(float).to_numpy() for i in sorted(pdf["id"].unique())])
+    z2 = np.column_stack([(pdf["trial"] == t).astype(float).to_numpy() for t in sorted(pdf["trial"].unique())])
+    lam1, lam2 = fit.var_groups["id"] / fit.sigma2, fit.var_groups["trial"] / fit.sigma2
+    best, b, rss = _dense_criterion(x, y, z1, z2, lam1, lam2)
+    assert np.allclose(fit.beta, b, rtol=1e-6, atol=1e-8)
+    assert math.isclose(fit.sigma2, rss / (len(y) - x.shape[1]), rel_tol=1e-6)
+    for d1, d2 in [(1.1, 1.0), (0.9, 1.0), (1.0, 1.1), (1.0, 0.9)]:
+        assert _dense_criterion(x, y, z1, z2, lam1 * d1, lam2 * d2)[0] >= best - 1e-6
