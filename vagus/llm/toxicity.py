@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from vagus.llm.blocks import checkpointed
+
 # Words by which a voter recognizes hostile language; one voter per line.
 WORD_VOTERS = {
     "stupidity": "idiot idiots moron morons imbecile stupid dumb dumbass brainless retard",
@@ -38,18 +40,26 @@ PATTERN_VOTERS = {
     "command": r"\bshut (?:the \w+ )?up\b",
     "hate": r"\bi (?:hate|despise) (?:you|them)\b",
 }
-WORD = re.compile(r"[^\W\d_]+")
+# Words after which the patterns are worth a look.
+PATTERN_WORDS = {b"you", b"yourself", b"die", b"dead", b"shut", b"them"}
+# A-Z in lower case, other letters beyond ASCII as they are, everything else a space.
+LETTERS = bytes(b if b >= 128 or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 32 for b in range(256))
 EM_ROUNDS = 50
 
 
-def voter_bits(text: str | None, words: dict[str, int], pattern: re.Pattern) -> int:
+def word_set(text: bytes | None) -> set[bytes]:
+    """The distinct words of a UTF-8 text."""
+    return set((text or b"").translate(LETTERS).split())
+
+
+def voter_bits(text: bytes | None, words: dict[bytes, int], pattern: re.Pattern) -> int:
     """The voters that fire on a text, as bits: word lists first, then patterns."""
-    text = (text or "").lower()
-    bits = 0
-    for word in words.keys() & set(WORD.findall(text)):
+    bits, present = 0, word_set(text)
+    for word in words.keys() & present:
         bits |= 1 << words[word]
-    for found in pattern.finditer(text):
-        bits |= 1 << (len(WORD_VOTERS) + found.lastindex - 1)
+    if PATTERN_WORDS & present:
+        for found in pattern.finditer(text.lower()):
+            bits |= 1 << (len(WORD_VOTERS) + found.lastindex - 1)
     return bits
 
 
@@ -106,11 +116,11 @@ def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) ->
 class ToxicityModel:
     """Word weights and the constant of the linear classifier."""
 
-    weights: dict[str, float]
+    weights: dict[bytes, float]
     constant: float
 
-    def score(self, text: str | None) -> float:
-        words = self.weights.keys() & set(WORD.findall((text or "").lower()))
+    def score(self, text: bytes | None) -> float:
+        words = self.weights.keys() & word_set(text)
         return float(1 / (1 + np.exp(-self.constant - sum(self.weights[w] for w in sorted(words)))))
 
 
@@ -122,8 +132,8 @@ def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int =
     chosen by a hash of their text, and weighs up to ``most_words`` words that
     are at least three times as frequent in toxic as in other documents.
     """
-    words = {w: i for i, line in enumerate(WORD_VOTERS.values()) for w in line.split()}
-    pattern = re.compile("|".join(f"({p})" for p in PATTERN_VOTERS.values()))
+    words = {w.encode(): i for i, line in enumerate(WORD_VOTERS.values()) for w in line.split()}
+    pattern = re.compile("|".join(f"({p})" for p in PATTERN_VOTERS.values()).encode())
     voters = len(WORD_VOTERS) + len(PATTERN_VOTERS)
 
     @pandas_udf("int")
@@ -132,10 +142,10 @@ def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int =
 
     @pandas_udf("array<string>")
     def vocabulary(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(WORD.findall((t or "").lower()))) for t in texts], dtype=object)
+        return pd.Series([sorted(w.decode("utf-8", "replace") for w in word_set(t)) for t in texts], dtype=object)
 
-    voted = docs.select("text", vote("text").alias("bits"))
-    tally = voted.groupBy("bits").count().toPandas()  # at most 2 ** voters rows; the voters are fixed
+    data = F.col("text").cast("binary")
+    tally = docs.select(vote(data).alias("bits")).groupBy("bits").count().toPandas()  # at most 2 ** voters rows; the voters are fixed
     if tally.empty:
         return ToxicityModel({}, -5.0)
     votes = (tally["bits"].to_numpy()[:, None] >> np.arange(voters) & 1).astype(float)
@@ -147,11 +157,11 @@ def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int =
     share_silent = min(1.0, sample_rows / 2 / max(1.0, counts.sum() - fired))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     labels = F.create_map(*[F.lit(x) for b, p in zip(tally["bits"], posterior) for x in (int(b), float(p))])
-    sample = (
+    sample = checkpointed(
         docs.where(draw < max(share_fired, share_silent))
-        .select("text", vote("text").alias("bits"))
+        .select("text", vote(data).alias("bits"))
         .where(draw < F.when(F.col("bits") > 0, share_fired).otherwise(share_silent))
-        .select(labels[F.col("bits")].alias("label"), vocabulary("text").alias("words"))
+        .select(labels[F.col("bits")].alias("label"), vocabulary(data).alias("words"))
     )
     size, base = sample.agg(F.count("*"), F.avg("label")).first()
     if not size or not base:
@@ -182,7 +192,7 @@ def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int =
         line[found] = 1
     repeats = np.array(repeats, int)
     weights = logistic(np.repeat(x, repeats, 0), np.repeat(labels_, repeats))
-    return ToxicityModel(dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
+    return ToxicityModel({w.encode(): float(x) for w, x in zip(chosen, weights)}, float(weights[-1]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, to: str = "score") -> DataFrame:
@@ -195,7 +205,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, to: str = "score") -> D
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn(to, score("text"))
+    return docs.withColumn(to, score(F.col("text").cast("binary")))
 
 
 def held_out(id_col: str = "doc_id") -> F.Column:
