@@ -14,7 +14,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` read back from the shared checkpoint folder, so that a lost executor costs a re-read.
 
     The folder is the one in ``spark.checkpoint.dir``.  Only a local session may
-    go without the setting; it then gets a temporary folder.
+    go without the setting; it then gets a temporary folder.  Shuffle files that
+    led to the checkpoint are removed, as nothing reads them again.
     """
     spark = df.sparkSession
     context = spark.sparkContext
@@ -23,7 +24,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
         if not folder and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="vagus-"))
-    return df.checkpoint()
+    clean = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(clean, "false")
+    spark.conf.set(clean, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(clean, before)
 
 
 def in_blocks(rows: DataFrame, keys: list[str], spread: str, limit: int) -> DataFrame:

@@ -204,7 +204,7 @@ def encode(model: PieceModel, texts: list[str | None]) -> list[np.ndarray | None
         for row, words in waiting:
             out[row] = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
         waiting.clear()
-        if len(known) > 20 * WORDS_AT_ONCE:
+        if len(known) > 10 * WORDS_AT_ONCE:
             known.clear()
 
     held = 0

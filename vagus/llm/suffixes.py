@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,8 @@ from pyspark.sql.functions import pandas_udf
 from vagus.llm.blocks import checkpointed
 
 LENGTH = 100
-GRAM = 16
-BYTES_AT_ONCE = 1 << 21
+GRAM = 32
+BYTES_AT_ONCE = 1 << 19
 REGIONS_IN_LOT = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTOR = np.uint64(0xD1342543DE82EF95)
@@ -41,6 +42,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (out ^ (out >> np.uint64(29))) * FACTOR
 
 
+def gram_hashes(eight: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each position on, from the hashes of eight bytes each."""
+    size = len(eight) - GRAM + 8
+    out = eight[:size].copy()
+    for step in range(8, GRAM, 8):
+        out = out * MIX + eight[step : step + size]
+    return mixed(out)
+
+
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of FACTOR and of its inverse, for at least ``size`` places."""
+    back = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+    return np.cumprod(np.full(size, FACTOR)), np.cumprod(np.full(size, back))
+
+
 def regions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Cut texts into regions: anchor hash, content hash, text number, start, and number of passages.
 
@@ -51,7 +68,7 @@ def regions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     begins = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts) + bytes(2 * LENGTH), np.uint8)
     eight = mixed(eight_bytes(data))
-    gram = eight[: -GRAM // 2] ^ (eight[GRAM // 2 :] * MIX)
+    gram = gram_hashes(eight)
     low = np.uint64((1 << 24) - 1)
     least = (gram & ~low) | np.arange(len(gram), dtype=np.uint64)
     width, goal = 1, LENGTH - GRAM + 1
@@ -67,9 +84,8 @@ def regions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(owner[start], prepend=-1) != 0))
     count = np.diff(np.append(new, len(start)))
     first, anchor = start[new], anchor[new]
-    powers = np.cumprod(np.full(len(data), FACTOR))
-    inverse = np.cumprod(np.full(len(data), np.uint64(pow(int(FACTOR), -1, 1 << 64))))
-    sums = np.append(np.uint64(0), np.cumsum(eight * powers))
+    power, inverse = powers(1 << max(20, len(data).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(eight * power[: len(data)]))
     stop = first + count + LENGTH - 1 - 7
     content = mixed((sums[stop] - sums[first]) * inverse[first]) ^ (count.astype(np.uint64) * MIX)
     number = owner[first]
@@ -161,11 +177,12 @@ def place(start: F.Column, count: F.Column, version: F.Column) -> F.Column:
     return F.shiftleft(version, 43).bitwiseOR(F.shiftleft(start, 8)).bitwiseOR(count)
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, by_id: DataFrame) -> DataFrame:
     """Runs of passages that occur earlier, per text.
 
     ``texts`` has ``doc_id``, ``version`` (a number below 2 ** 20 that tells apart
-    different texts of one id) and ``data``.  Returns ``doc_id``, ``version`` and
+    different texts of one id) and ``data``; ``by_id`` is the same, partitioned by
+    the first two.  Returns ``doc_id``, ``version`` and
     ``spans``: arrays of ``start`` and ``count``.
     """
 
@@ -220,15 +237,20 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         F.collect_list(F.struct("place", "split", "lot", start.cast("int").alias("start"), count.cast("int").alias("count"))).alias("wanted")
     )
     piece = lambda w: F.struct(w["place"].alias("place"), w["split"].alias("split"), w["lot"].alias("lot"), F.substring("data", w["start"] + 1, w["count"] + LENGTH - 1).alias("data"))
-    lines = texts.join(wanted, ["doc_id", "version"]).select("doc_id", F.explode(F.transform("wanted", piece)).alias("w")).select("doc_id", "w.*")
+    lines = by_id.join(wanted, ["doc_id", "version"]).select("doc_id", F.explode(F.transform("wanted", piece)).alias("w")).select("doc_id", "w.*")
 
     def compare(lot: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["doc_id", "place"], ignore_index=True)
         region, offset, later, digest = repeats(lot["data"].tolist(), np.arange(len(lot)))
+        order = np.lexsort((offset, region, ~later))
+        region, offset, later, digest = region[order], offset[order], later[order], digest[order]
+        begins = ~later | (np.diff(region, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1)
+        count = np.diff(np.append(np.flatnonzero(begins), len(later)))
+        region, offset, later, digest = region[begins], offset[begins], later[begins], digest[begins]
         keep = later | lot["split"].to_numpy()[region]
-        region, offset, later, digest = region[keep], offset[keep], later[keep], digest[keep]
-        spots = (lot["place"].to_numpy()[region] & ~np.int64(255)) + (offset << 8) + 1
-        return pd.DataFrame({"doc_id": lot["doc_id"].to_numpy()[region], "place": spots, "later": later, "digest": digest})
+        spots = (lot["place"].to_numpy()[region] & ~np.int64(255)) + (offset << 8) + count
+        found = {"doc_id": lot["doc_id"].to_numpy()[region], "place": spots, "later": later, "digest": digest}
+        return pd.DataFrame(found)[keep]
 
     compared = lines.groupBy("lot").applyInPandas(compare, "doc_id long, place long, later boolean, digest long")
     compared = checkpointed(compared)
@@ -268,7 +290,8 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     data = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))
     texts = docs.select(
         "doc_id", F.pmod(F.xxhash64("text"), F.lit(1 << 20)).cast("int").alias("version"), data.alias("data")
-    ).repartition("doc_id", "version")
+    )
+    by_id = texts.repartition("doc_id", "version")
 
     @pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     def cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -280,7 +303,7 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             rows.append((len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
-    joined = texts.join(repeated_spans(texts), ["doc_id", "version"], "left")
+    joined = by_id.join(repeated_spans(texts, by_id), ["doc_id", "version"], "left")
     joined = joined.select("doc_id", F.col("version").alias("text_version"), cut("data", "spans").alias("r"))
     result = joined.select("doc_id", "text_version", "r.*")
     return result if with_text else result.drop("text")
