@@ -282,3 +282,37 @@ def test_negative_change_and_column_selection(spark):
     assert select_columns(wide, "minRT:Ori", "FAC*").columns == ["minRT", "meanRT", "Ori", "FAC1_6"]
     assert select_columns(wide, 0, drop=True).columns == ["minRT", "meanRT", "Ori", "FAC1_6"]
     assert select_columns(wide, "KOD", rename={"KOD": "code"}).columns == ["code"]
+
+
+def test_flat_signal_has_no_drift_left(spark):
+    """A made-up constant signal with a value that binary fractions can't hold."""
+    df = spark.range(3000).select(F.lit("a").alias("id"), F.col("id").alias("idx"), F.lit(0.1).alias("value"))
+    got = centered_moving_mean(df, "value", ["id"], "idx", 256, "trend", block_rows=700)
+    assert got.where("value - trend != 0 or trend is null").count() == 0
+
+
+def test_gap_behind_a_sample_without_time_counts(spark):
+    """A made-up recording with 60 s missing behind a junk line."""
+    from vagus.plans.exports import recording_quality
+
+    rows = [("1S", "AAP", "SCR", i, t, 1.0) for i, t in enumerate([0.0, 1 / 256, None, 60.0, 60.0])]
+    sig = spark.createDataFrame(rows, "id string, session string, measurement string, idx long, time double, value double")
+    row = recording_quality(sig).first()
+    assert (row.n_time_gaps, row.n_repeated_times, row.n_missing_time) == (1, 1, 1)
+
+
+def test_every_pair_gets_a_correlation_row(spark):
+    from vagus.plans.analysis import correlation_tests
+
+    df = spark.createDataFrame([(1.0, 2.0, None), (2.0, 1.0, None), (3.0, 5.0, None)], "a double, b double, c double")
+    got = {(r.var1, r.var2): r.n for r in correlation_tests(df, ["a", "b", "c"]).collect()}
+    assert got == {("a", "b"): 3, ("a", "c"): 0, ("b", "c"): 0}
+
+
+def test_stage_shows_rewritten_input(spark, tmp_path):
+    from vagus.session import materialize
+
+    path = f"{tmp_path}/t"
+    for size in (3, 5):
+        spark.range(size).write.mode("overwrite").parquet(path)
+        assert materialize(spark.read.parquet(path)).count() == size

@@ -119,7 +119,7 @@ def segment_spectrum(ibi_ms: np.ndarray) -> tuple[float | None, float | None, fl
     df = freqs[1] - freqs[0]
     lf = float(psd[(freqs >= LF_BAND[0]) & (freqs < LF_BAND[1])].sum() * df)
     hf = float(psd[(freqs >= HF_BAND[0]) & (freqs <= HF_BAND[1])].sum() * df)
-    total = float(psd[(freqs > 0) & (freqs <= HF_BAND[1])].sum() * df)
+    total = float(psd[freqs <= HF_BAND[1]].sum() * df)
     return lf, hf, (100.0 * hf / total if total > 1e-12 else None)
 
 

@@ -208,7 +208,10 @@ def centered_moving_mean(
     staged = df.withColumn("_home", F.explode(F.filter(homes, lambda h: h.isNotNull()))).select(
         "*", F.col("_home._blk").alias("_blk"), F.col("_home._own").alias("_own")
     ).drop("_home").where(F.col("_blk") >= 0)
-    v = F.col(col)
+    # Sums of differences from one value of the series: exactly 0 where it is flat.
+    level = df.groupBy(*keys).agg(F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(idx))).alias("_level"))
+    staged = attach(staged, level, keys)
+    v = F.col(col) - F.col("_level")
     w_run = Window.partitionBy(*keys, "_blk").orderBy(idx).rowsBetween(_BEFORE, 0)
     w_all = Window.partitionBy(*keys, "_blk")
     w_ord = Window.partitionBy(*keys, "_blk").orderBy(idx)
@@ -228,6 +231,6 @@ def centered_moving_mean(
     # first of the series, so nothing precedes and the lower sum is zero.
     res = staged.withColumns({"_ws": hi_s - lo_s, "_wc": hi_c - lo_c})
     res = res.where(F.col("_own")).withColumn(
-        out, F.when(F.col("_wc") > 0, F.col("_ws") / F.col("_wc"))
+        out, F.when(F.col("_wc") > 0, F.col("_level") + F.col("_ws") / F.col("_wc"))
     )
-    return res.drop("_blk", "_own", "_cs", "_cc", "_ts", "_tc", "_ws", "_wc")
+    return res.drop("_level", "_blk", "_own", "_cs", "_cc", "_ts", "_tc", "_ws", "_wc")

@@ -170,7 +170,7 @@ def _pair_rows(df: DataFrame, variables: list[str]) -> DataFrame:
 def correlation_tests(df: DataFrame, variables: list[str], rank: bool = True) -> DataFrame:
     """Per pair: r (of ranks, ties averaged), n, t, df, p, 95% interval and FDR p.
 
-    Ranks are taken per pair over the rows where both variables are present.
+    Pairs without any complete row have n = 0 and nulls.  Ranks are taken per pair over the rows where both variables are present.
     p is the two-sided Student t probability from the regularized incomplete
     beta function of the JVM's Commons Math.
     """
@@ -186,10 +186,13 @@ def correlation_tests(df: DataFrame, variables: list[str], rank: bool = True) ->
         F.regr_syy("ry", "rx").alias("syy"),
         F.regr_sxy("ry", "rx").alias("sxy"),
     )
+    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1 :]]
+    g = df.sparkSession.createDataFrame(pairs, "var1 string, var2 string").join(g, ["var1", "var2"], "left")
+    g = g.fillna(0, ["n"])
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     g = g.withColumn("r", F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
     testable = (F.col("n") >= 3) & F.col("r").isNotNull() & (F.abs(F.col("r")) < 1)
-    g = g.withColumn("df", (F.col("n") - 2).cast("double"))
+    g = g.withColumn("df", F.when(F.col("n") >= 2, F.col("n") - 2).cast("double"))
     g = g.withColumn("t", F.when(testable, F.col("r") * F.sqrt(F.col("df") / (1 - F.col("r") * F.col("r")))))
     beta = F.expr(
         "java_method('org.apache.commons.math3.special.Beta', 'regularizedBeta', "

@@ -192,15 +192,22 @@ def export_file_inventory_query(spark: SparkSession, root: str) -> DataFrame:
 def recording_quality(sig: DataFrame, rate_hz: float = 256.0, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per recording: samples, missing fields, irregular sample times and flat lines.
 
-    A step is the time difference between successive samples with times.
+    A step is the time difference between successive samples with times,
+    whatever lies between them.
     ``n_repeated_times`` counts steps that do not advance (seams of stitched
     pieces repeat a time), ``n_time_gaps`` steps longer than 1.5 sample
     periods.  ``longest_flat_run`` is the longest run of consecutive samples
     with the same non-null value, a sign of a detached or saturated sensor.
     """
     s = sig.withColumn("_blk", block_of("idx", block_rows))
-    s = previous_values(s, {"time": "_pt", "value": "_pv"}, RECORDING, ["idx"], "_blk")
+    s = previous_values(s, {"value": "_pv"}, RECORDING, ["idx"], "_blk")
+    timed = sig.where(F.col("time").isNotNull()).withColumn("_blk", block_of("idx", block_rows))
+    timed = previous_values(timed, {"time": "_pt"}, RECORDING, ["idx"], "_blk")
     step = F.col("time") - F.col("_pt")
+    steps = timed.groupBy(*RECORDING).agg(
+        F.sum(F.when(step <= 0, 1).otherwise(0)).cast("long").alias("n_repeated_times"),
+        F.sum(F.when(step > 1.5 / rate_hz, 1).otherwise(0)).cast("long").alias("n_time_gaps"),
+    )
     new_run = F.col("value").isNull() | F.col("_pv").isNull() | (F.col("value") != F.col("_pv"))
     s = running_sums(s, RECORDING, ["idx"], "_blk", {"_run": F.when(new_run, 1).otherwise(0)})
     runs = s.where(F.col("value").isNotNull()).groupBy(*RECORDING, "_run").agg(F.count(F.lit(1)).alias("_len"))
@@ -209,17 +216,15 @@ def recording_quality(sig: DataFrame, rate_hz: float = 256.0, block_rows: int =
         F.count(F.lit(1)).alias("n_samples"),
         F.sum(F.when(F.col("time").isNull(), 1).otherwise(0)).cast("long").alias("n_missing_time"),
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("n_missing_value"),
-        F.sum(F.when(step <= 0, 1).otherwise(0)).cast("long").alias("n_repeated_times"),
-        F.sum(F.when(step > 1.5 / rate_hz, 1).otherwise(0)).cast("long").alias("n_time_gaps"),
         F.max("time").alias("last_time"),
     )
-    return per.join(longest, RECORDING, "left").select(
+    return per.join(longest, RECORDING, "left").join(steps, RECORDING, "left").select(
         *RECORDING,
         "n_samples",
         "n_missing_time",
         "n_missing_value",
-        "n_repeated_times",
-        "n_time_gaps",
+        F.coalesce("n_repeated_times", F.lit(0)).alias("n_repeated_times"),
+        F.coalesce("n_time_gaps", F.lit(0)).alias("n_time_gaps"),
         F.coalesce(F.col("longest_flat_run"), F.lit(0)).cast("long").alias("longest_flat_run"),
         "last_time",
     )

@@ -50,12 +50,12 @@ def write_products(spark: SparkSession, data: str, out: str) -> None:
 
     beat = beats.beat_series(read_table(spark, data, "beat_intervals"))
     seg = beats.segment_beats(beat, clean)
-    write_per_key(seg, ["id", "session", "marker"], "idx", ["ibi"], at("interval_segments"))
+    write_per_key(seg, ["id", "session", "marker"], "idx", ["ibi"], at("interval_segments"), spread=False)
     seg_asof = beats.segment_beats_asof(beat, clean)
-    write_per_key(seg_asof, ["id", "session", "marker"], "idx", ["ibi"], at("interval_segments_asof"))
+    write_per_key(seg_asof, ["id", "session", "marker"], "idx", ["ibi"], at("interval_segments_asof"), spread=False)
 
     segments = hrv.filtered_segments(read_table(spark, data, "corrected_beats"))
-    write_per_key(segments, ["id", "session", "marker"], "idx", ["ibi"], at("corrected_segments_kept"))
+    write_per_key(segments, ["id", "session", "marker"], "idx", ["ibi"], at("corrected_segments_kept"), spread=False)
     summary = hrv.hrv_summary(segments, clean)
     write_table(summary, at("hrv_summary"))
     write_table(hrv.hrv_wide(summary), at("hrv_wide"))

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Stage tables written in this process:
-# (application, root, name, plan hash, input file listing hash) -> path.
-_STAGES: dict[tuple[str, str, str, int, int], str] = {}
-
-
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vagus") -> SparkSession:
     """A local session with the settings the jobs are tuned for.
 
@@ -33,32 +27,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vagus
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A cluster names a folder every executor can reach; jobs write their
-    intermediate tables there.  ``fallback`` is used only when the setting is
-    absent, as in tests, and is then stored in the session.
+    Only a local session may go without the setting; it then gets a new
+    temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def cut_lineage(df: DataFrame, fallback: str | None = None) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
-
-    A reliable checkpoint survives the loss of any executor, unlike a local
-    checkpoint, so long chains restart from here instead of from the scans.
-    """
-    checkpoint_root(df.sparkSession, fallback)
-    return df.checkpoint(eager=True)
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="vagus-")
+    return root.rstrip("/")
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -67,28 +47,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     Long pipelines cut their lineage at stage boundaries this way: later
     stages plan against a small leaf instead of the whole chain, the stage is
     computed once even when several branches use it, and a lost executor
-    costs a re-read rather than a recomputation from the raw inputs.  Within
-    one application a stage with the same logical plan over the same input
-    files is written once and read by every later job that needs it.
-    Without a configured ``spark.checkpoint.dir`` the stage is persisted in
-    executor memory and disk instead, which still cuts planning but keeps the
-    lineage for recovery.
+    costs a re-read rather than a recomputation from the raw inputs.  Every
+    call writes a new table, so a stage always shows its current input.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    files = hash(tuple(sorted(df.inputFiles())))
-    key = (spark.sparkContext.applicationId, root, name, df.semanticHash(), files)
-    path = _STAGES.get(key)
-    if path is None:
-        path = f"{root.rstrip('/')}/vagus-{name}-{uuid.uuid4().hex[:16]}"
-        df.write.mode("errorifexists").parquet(path)
-        _STAGES[key] = path
-    return spark.read.parquet(path)
-
-
-def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
-    """A fresh folder under the shared checkpoint root for one job's tables."""
-    root = checkpoint_root(spark, fallback)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    path = f"{shared_folder(df.sparkSession)}/vagus-{name}-{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

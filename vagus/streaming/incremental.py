@@ -83,8 +83,15 @@ class BucketedStore:
         names = [part.strip().split(" ")[0] for part in schema.split(",")]
         return rows.select(*names)
 
-    def replace(self, product: DataFrame) -> None:
-        out = product.withColumn("_bucket", bucket_of(self.key, self.buckets))
+    def replace(self, product: DataFrame, touched: list[int]) -> None:
+        """Store the product of the touched buckets in place of what they held.
+
+        Each touched bucket also gets a row that isn't live, so that a bucket whose
+        product is now empty is overwritten too.
+        """
+        out = product.withColumn("_bucket", bucket_of(self.key, self.buckets)).withColumn("_live", F.lit(True))
+        marks = self.spark.createDataFrame([(b, False) for b in touched], "_bucket int, _live boolean")
+        out = out.unionByName(marks, allowMissingColumns=True)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -95,7 +102,7 @@ class BucketedStore:
     def published(self, schema: str) -> DataFrame:
         """The stored product with its declared columns (empty before any batch)."""
         try:
-            return self.spark.read.schema(schema + ", _bucket int").parquet(self.product_path).drop("_bucket")
+            return self.spark.read.schema(schema + ", _live boolean, _bucket int").parquet(self.product_path).where("_live").drop("_live", "_bucket")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
@@ -113,7 +120,7 @@ def run(
         def handle(batch: DataFrame, epoch: int, src: Source = src) -> None:
             touched = store.stage(src.name, src.keyed(batch), epoch)
             if touched:
-                store.replace(recompute(touched))
+                store.replace(recompute(touched), touched)
 
         stream = (
             spark.readStream.schema(SCHEMAS[src.name])
