@@ -260,8 +260,14 @@ def default_model() -> str:
 def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, its ``pieces``, their number, and the text decoded from them."""
     model = load_pieces(model_path or default_model())
-    pieces = with_pieces(docs.select("doc_id", "text"), model).select("doc_id", "pieces")
-    return with_text(pieces, model).withColumn("n_pieces", F.coalesce(F.size("pieces"), F.lit(0)))
+
+    @pandas_udf("pieces array<int>, decoded string")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        ids = encode(model, texts.tolist())
+        return pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "decoded": pd.Series(decode(model, ids), dtype=object)})
+
+    found = docs.select("doc_id", coded("text").alias("coded")).select("doc_id", "coded.*")
+    return found.withColumn("n_pieces", F.coalesce(F.size("pieces"), F.lit(0)))
 
 
 def encode_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:
