@@ -22,7 +22,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 20_000  # counted with repeats
+WORDS_KEPT = 100_000
 
 
 @dataclass
@@ -204,7 +205,7 @@ def encode(model: PieceModel, texts: list[str | None]) -> list[np.ndarray | None
         for row, words in waiting:
             out[row] = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
         waiting.clear()
-        if len(known) > 10 * WORDS_AT_ONCE:
+        if len(known) > WORDS_KEPT:
             known.clear()
 
     held = 0
@@ -214,7 +215,7 @@ def encode(model: PieceModel, texts: list[str | None]) -> list[np.ndarray | None
             words = split(" " + text)
             waiting.append((len(out) - 1, words))
             held += len(words)
-            if held > 5 * WORDS_AT_ONCE:
+            if held > WORDS_AT_ONCE:
                 settle()
                 held = 0
     if waiting:
