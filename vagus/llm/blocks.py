@@ -33,6 +33,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
         spark.conf.set(clean, before)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts go to Python functions some megabytes at a time, however long they are.
+
+    This is a setting of the session; one that the session already has is left as it is.
+    """
+    most = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if docs.sparkSession.conf.get(most, None) is None:
+        docs.sparkSession.conf.set(most, "8MB")
+    return docs
+
+
 def in_blocks(rows: DataFrame, keys: list[str], spread: str, limit: int) -> DataFrame:
     """Deal rows out so that any two rows with equal keys meet in exactly one block.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from vagus.llm.blocks import checkpointed
+from vagus.llm.blocks import checkpointed, in_small_batches
 
 SIDE = 64  # a word's number is one of 64 classes and one of 64 places in it
 RARE = 256
@@ -71,14 +71,20 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return out / out.sum(1, keepdims=True)
 
 
+def log_share(logits: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The logarithm of the softmax at one place of each row."""
+    logits = logits - logits.max(1, keepdims=True)
+    return logits[np.arange(len(index)), index] - np.log(np.exp(logits).sum(1))
+
+
 def forward(weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hidden layer and both distributions for all words but the two at each end."""
+    """Hidden layer and the logits of class and place for all words but the two at each end."""
     words, inner = weights["word"][ids], len(ids) - 4
     hidden = np.tanh(sum(weights["side"][k] * words[2 + r : 2 + r + inner] for k, r in enumerate(REACH)))
     group = ids[2:-2] // SIDE
-    of_class = softmax(hidden @ weights["class_"] + weights["class_bias"])
+    of_class = hidden @ weights["class_"] + weights["class_bias"]
     informed = hidden + weights["given"][group]
-    return words, hidden, informed, of_class, softmax(informed @ weights["place"] + weights["place_bias"][group])
+    return words, hidden, informed, of_class, informed @ weights["place"] + weights["place_bias"][group]
 
 
 def log_likelihood(weights: Weights, ids: np.ndarray) -> np.ndarray:
@@ -87,9 +93,9 @@ def log_likelihood(weights: Weights, ids: np.ndarray) -> np.ndarray:
     for start in range(0, len(ids) - 4, WORDS_AT_ONCE):
         part = ids[start : start + WORDS_AT_ONCE + 4]
         *_, of_class, of_place = forward(weights, part)
-        real, row = part[2:-2], np.arange(len(part) - 4)
-        found = np.log(of_class[row, real // SIDE] + 1e-12) + np.log(of_place[row, real % SIDE] + 1e-12)
-        out[start + 2 : start + 2 + len(row)] = np.where(real > 0, found, 0)
+        real = part[2:-2]
+        found = log_share(of_class, real // SIDE) + log_share(of_place, real % SIDE)
+        out[start + 2 : start + 2 + len(real)] = np.where(real > 0, found, 0)
     return out
 
 
@@ -98,6 +104,7 @@ def learn(weights: Weights, memory: Weights, ids: np.ndarray, rate: float = 0.05
     for start in range(0, len(ids) - 4, LEARNED_AT_ONCE):
         part = ids[start : start + LEARNED_AT_ONCE + 4]
         words, hidden, informed, of_class, of_place = forward(weights, part)
+        of_class, of_place = softmax(of_class), softmax(of_place)
         real = part[2:-2]
         row, group = np.arange(len(real)), real // SIDE
         of_class[row, group] -= 1
@@ -139,7 +146,7 @@ def frequent_words(docs: DataFrame) -> dict[str, int]:
                     seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
 
-    counts = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = in_small_batches(docs).select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
     return {row.word: i + 1 for i, row in enumerate(top)}
 
@@ -201,7 +208,7 @@ def with_likelihood(docs: DataFrame, known: dict[str, int], weights: Weights) ->
             out.append(pd.DataFrame({"n_words": sizes, "log_likelihood": total, "per_word": total / np.where(sizes, sizes, np.nan)}))
         return pd.concat(out) if out else pd.DataFrame({n: pd.Series(dtype="float64") for n in names})
 
-    scored = docs.withColumn("_scored", score("text"))
+    scored = in_small_batches(docs).withColumn("_scored", score("text"))
     return scored.withColumns({n: F.col(f"_scored.{n}") for n in names}).drop("_scored")
 
 
