@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from vagus.llm.blocks import in_small_batches
 from vagus.llm.toxicity import held_out
 
 ORDER = 4
@@ -147,7 +148,7 @@ def train_languages(docs: DataFrame, most_grams: int = 400_000) -> LanguageModel
         for lang in list(held):
             yield flush(lang)
 
-    labelled = docs.where("lang is not null and text != ''").select("lang", "text")
+    labelled = in_small_batches(docs).where("lang is not null and text != ''").select("lang", "text")
     counts = labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
     if not sizes:
@@ -171,7 +172,7 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         names, scores = model.predict(texts.tolist()) if model else ([UNKNOWN] * len(texts), [0.0] * len(texts))
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    found = docs.withColumn("_language", predict("text"))
+    found = in_small_batches(docs).withColumn("_language", predict("text"))
     return found.withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score")}).drop("_language")
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 from sentencepiece import sentencepiece_model_pb2
 
+from vagus.llm.blocks import in_small_batches
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 WORDS_AT_ONCE = 20_000  # counted with repeats
@@ -239,7 +241,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", to:
         for texts in batches:
             yield pd.Series(encode(model, texts.tolist()), dtype=object)
 
-    return docs.withColumn(to, encoded(text_col))
+    return in_small_batches(docs).withColumn(to, encoded(text_col))
 
 
 def with_text(docs: DataFrame, model: PieceModel, pieces_col: str = "pieces", to: str = "decoded") -> DataFrame:
@@ -267,7 +269,7 @@ def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFra
         ids = encode(model, texts.tolist())
         return pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "decoded": pd.Series(decode(model, ids), dtype=object)})
 
-    found = docs.select("doc_id", coded("text").alias("coded")).select("doc_id", "coded.*")
+    found = in_small_batches(docs).select("doc_id", coded("text").alias("coded")).select("doc_id", "coded.*")
     return found.withColumn("n_pieces", F.coalesce(F.size("pieces"), F.lit(0)))
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from vagus.llm.blocks import block_starts, checkpointed, components, in_blocks, spanning_links, whole_blocks
+from vagus.llm.blocks import block_starts, checkpointed, components, in_blocks, in_small_batches, spanning_links, whole_blocks
 
 FANOUT = 8
 BLOCK_ROWS = 4096
@@ -141,7 +141,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, most: int = 3, id_co
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
     prints = checkpointed(
-        docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col).cast("binary")).alias("code"))
+        in_small_batches(docs).select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col).cast("binary")).alias("code"))
     )
     least = prints.groupBy("code").agg(F.min("doc_id").alias("least"))
     roots = components(fingerprint_links(least.select("code"), most))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from vagus.llm.blocks import checkpointed
+from vagus.llm.blocks import checkpointed, in_small_batches
 
 LENGTH = 100
 GRAM = 32
@@ -288,7 +288,7 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     Rows without an id are returned whole and repeat nothing.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         "doc_id", F.pmod(F.xxhash64("text"), F.lit(1 << 20)).cast("int").alias("version"), data.alias("data")
     )
     by_id = texts.repartition("doc_id", "version")

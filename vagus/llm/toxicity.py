@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from vagus.llm.blocks import checkpointed
+from vagus.llm.blocks import checkpointed, in_small_batches
 
 # Words by which a voter recognizes hostile language; one voter per line.
 WORD_VOTERS = {
@@ -140,12 +140,8 @@ def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int =
     def vote(texts: pd.Series) -> pd.Series:
         return pd.Series([voter_bits(t, words, pattern) for t in texts], dtype="int32")
 
-    @pandas_udf("array<string>")
-    def vocabulary(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(w.decode("utf-8", "replace") for w in word_set(t)) for t in texts], dtype=object)
-
     data = F.col("text").cast("binary")
-    tally = docs.select(vote(data).alias("bits")).groupBy("bits").count().toPandas()  # at most 2 ** voters rows; the voters are fixed
+    tally = in_small_batches(docs).select(vote(data).alias("bits")).groupBy("bits").count().toPandas()  # at most 2 ** voters rows; the voters are fixed
     if tally.empty:
         return ToxicityModel({}, -5.0)
     votes = (tally["bits"].to_numpy()[:, None] >> np.arange(voters) & 1).astype(float)
@@ -156,12 +152,20 @@ def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int =
     share_fired = min(1.0, sample_rows / 2 / max(1.0, fired))
     share_silent = min(1.0, sample_rows / 2 / max(1.0, counts.sum() - fired))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    labels = F.create_map(*[F.lit(x) for b, p in zip(tally["bits"], posterior) for x in (int(b), float(p))])
+    labels = dict(zip(tally["bits"].tolist(), posterior.tolist()))
+
+    @pandas_udf("label double, words array<string>")
+    def drawn(texts: pd.Series, draws: pd.Series) -> pd.DataFrame:
+        """Label and vocabulary of the texts in the sample; nulls for the others."""
+        rows = []
+        for text, at in zip(texts, draws):
+            bits = voter_bits(text, words, pattern)
+            taken = at < (share_fired if bits else share_silent)
+            rows.append((labels[bits], sorted(w.decode("utf-8", "replace") for w in word_set(text))) if taken else (None, None))
+        return pd.DataFrame(rows, columns=["label", "words"]).astype({"label": "float64"})
+
     sample = checkpointed(
-        docs.where(draw < max(share_fired, share_silent))
-        .select("text", vote(data).alias("bits"))
-        .where(draw < F.when(F.col("bits") > 0, share_fired).otherwise(share_silent))
-        .select(labels[F.col("bits")].alias("label"), vocabulary(data).alias("words"))
+        docs.where(draw < max(share_fired, share_silent)).select(drawn(data, draw).alias("d")).select("d.*").where("label is not null")
     )
     size, base = sample.agg(F.count("*"), F.avg("label")).first()
     if not size or not base:
@@ -205,7 +209,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, to: str = "score") -> D
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn(to, score(F.col("text").cast("binary")))
+    return in_small_batches(docs).withColumn(to, score(F.col("text").cast("binary")))
 
 
 def held_out(id_col: str = "doc_id") -> F.Column:
