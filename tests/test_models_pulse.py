@@ -80,6 +80,27 @@ def test_synthetic_pulse_gives_back_its_intervals(spark):
     assert abs(inner.mean() - 800.0) < 1.0
 
 
+def test_moderation_keeps_terms_and_rows_that_cannot_be_computed(spark):
+    """Four participants whose second factor is their heart rate: one term repeats another."""
+    from vagus.plans.models import moderation_diagnostics, orienting_moderation
+
+    rows = [(str(i), y, x, x, x) for i, (y, x) in enumerate([(1.0, 1.0), (2.0, 3.0), (4.0, 2.0), (3.0, 5.0)])]
+    frame = spark.createDataFrame(rows, "id string, Ori double, meanhr double, rmssd double, FAC1_6 double")
+    for robust in (False, True):
+        terms = orienting_moderation(frame, robust)
+        assert len(terms) == 8
+        assert [t["term"] for t in terms if "estimate" not in t] == ["fac1", "fac1"]
+    got = moderation_diagnostics(frame).collect()
+    assert len(got) == 8
+    assert all(v is None or v == v for row in got for v in row)
+    assert all(row.std_residual is not None for row in got)
+
+    exact = spark.createDataFrame(rows[:3], frame.schema)
+    undefined = moderation_diagnostics(exact).collect()
+    assert len(undefined) == 6
+    assert all(row.std_residual is None and row.cooks_d is None and row.qq_theoretical is None for row in undefined)
+
+
 def test_moderation_models_match_numpy(spark, data_root):
     import os
 

@@ -177,7 +177,10 @@ def hc3_covariance(rows: DataFrame, y: Column, terms: dict[str, Column], fit: Ol
 
 
 def coefficient_rows(fit: OlsFit, cov: np.ndarray) -> list[dict]:
-    """Estimates with Student t tests and intervals on n - p degrees of freedom."""
+    """Estimates with Student t tests and intervals on n - p degrees of freedom.
+
+    Terms that were dropped, because others determine them, follow with ``n`` only.
+    """
     dof = fit.n - fit.p
     tq = t_quantile(0.975, dof) if dof > 0 else float("nan")
     out = []
@@ -198,7 +201,7 @@ def coefficient_rows(fit: OlsFit, cov: np.ndarray) -> list[dict]:
                 "n": fit.n,
             }
         )
-    return out
+    return out + [{"term": name, "n": fit.n} for name in fit.dropped]
 
 
 def variance_inflation(rows: DataFrame, terms: dict[str, Column], intercept: str = "intercept") -> dict[str, float | None]:

@@ -103,12 +103,17 @@ def orienting_moderation(baseline: DataFrame, robust: bool = False) -> list[dict
 
 
 def moderation_diagnostics(baseline: DataFrame) -> DataFrame:
-    """Fitted values, residuals, leverage, Cook's distance and Q-Q positions per row."""
+    """Fitted values, residuals, leverage, Cook's distance and Q-Q positions per row.
+
+    Terms that others determine don't count as terms.  What can't be computed,
+    as with a perfect fit or a leverage of 1, is null.
+    """
     parts = []
     for model, moderator in MODERATORS.items():
         rows, terms = moderation_rows(baseline, moderator)
         fit = ols(rows, F.col("y"), terms)
-        s = math.sqrt(fit.sigma2) if fit.sigma2 > 0 else float("nan")
+        s = math.sqrt(fit.sigma2) if fit.sigma2 > 0 else None
+        spare = F.when(F.col("leverage") < 1 - 1e-9, 1 - F.col("leverage"))
         d = rows.select(
             "id",
             linear_predictor(fit, terms).alias("fitted"),
@@ -116,11 +121,11 @@ def moderation_diagnostics(baseline: DataFrame) -> DataFrame:
             leverage(fit, terms).alias("leverage"),
         )
         d = d.withColumn(
-            "std_residual", F.try_divide(F.col("residual"), F.lit(s) * F.sqrt(1 - F.col("leverage")))
+            "std_residual", F.try_divide(F.col("residual"), F.lit(s).cast("double") * F.sqrt(spare))
         )
         d = d.withColumn(
             "cooks_d",
-            F.try_divide(F.col("std_residual") ** 2 * F.col("leverage"), F.lit(fit.p) * (1 - F.col("leverage"))),
+            F.try_divide(F.col("std_residual") ** 2 * F.col("leverage"), F.lit(fit.p) * spare),
         )
         d = d.withColumn("model", F.lit(model))
         d = row_positions(d, ["model"], "std_residual", ["id", "fitted"], "_i")
@@ -129,7 +134,7 @@ def moderation_diagnostics(baseline: DataFrame) -> DataFrame:
         erfinv = F.call_function(
             "java_method", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfInv"), 2 * prob - 1
         ).cast("double")
-        d = d.withColumn("qq_theoretical", F.lit(math.sqrt(2.0)) * erfinv)
+        d = d.withColumn("qq_theoretical", F.when(F.col("std_residual").isNotNull(), F.lit(math.sqrt(2.0)) * erfinv))
         parts.append(
             d.select("model", "id", "fitted", "residual", "leverage", "std_residual", "cooks_d", "qq_theoretical")
         )
