@@ -44,6 +44,20 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def split_join(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined to ``groups``, an aggregate with one row for each value of the long columns ``keys``.
+
+    An aggregate already lies partitioned by its keys, and Spark then joins it in
+    place, with all rows of a frequent key in one task.  Keys with inverted bits
+    make it shuffle both sides for the join, which lets it split such a key.
+    """
+    inverted = groups.select(
+        *[F.bitwise_not(k).alias(f"_not_{k}") for k in keys], *[c for c in groups.columns if c not in keys]
+    )
+    same = [F.bitwise_not(k) == F.col(f"_not_{k}") for k in keys]
+    return rows.join(inverted, same).drop(*[f"_not_{k}" for k in keys])
+
+
 def in_blocks(rows: DataFrame, keys: list[str], spread: str, limit: int) -> DataFrame:
     """Deal rows out so that any two rows with equal keys meet in exactly one block.
 
@@ -138,10 +152,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = tree.union(tree.select(F.col("b"), F.col("a")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        hung = split_join(both, least, ["a"]).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = hung.groupBy("a").agg(F.min("b").alias("least"))
         tree = checkpointed(
-            hung.join(least, "a")
+            split_join(hung, least, ["a"])
             .where("b != least")
             .select(F.col("b").alias("a"), F.col("least").alias("b"))
             .union(least)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from vagus.llm.blocks import checkpointed, in_small_batches
+from vagus.llm.blocks import checkpointed, in_small_batches, split_join
 
 LENGTH = 100
 GRAM = 32
@@ -216,11 +216,11 @@ def repeated_spans(texts: DataFrame, by_id: DataFrame) -> DataFrame:
         cut, "anchor long, content long, doc_id long, place long"
     )
     shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = checkpointed(every.join(shared, "anchor"))
+    found = checkpointed(split_join(every, shared, ["anchor"]))
 
     spot = F.struct("doc_id", "place")
     first = found.groupBy("anchor", "content").agg(F.min(spot).alias("first"), F.count("*").alias("copies"))
-    copies = found.join(first.where("copies > 1"), ["anchor", "content"]).where(spot > F.col("first")).select("doc_id", "place")
+    copies = split_join(found, first.where("copies > 1"), ["anchor", "content"]).where(spot > F.col("first")).select("doc_id", "place")
 
     lots = max(1, found.count() // REGIONS_IN_LOT)
     kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
