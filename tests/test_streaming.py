@@ -71,3 +71,22 @@ def test_scr_upsert_equals_reactivity(spark, data_root):
     got = incremental.scr_event_upsert(spark, raw, sheets, clocks, incremental.work_folder(spark, "scr-test"))
     want = scr.scr_reactivity_query(spark, root)
     assert _rows(got) == _rows(want)
+
+
+def test_only_touched_keys_are_recomputed_and_emptied_ones_go(spark, tmp_path):
+    """All keys share one bucket, so a batch overwrites rows of keys that it doesn't hold."""
+    store = incremental.BucketedStore(spark, str(tmp_path), ["id"], buckets=1)
+    schema = "id string, v long"
+    seen = []
+
+    def batch(rows, epoch):
+        touched = store.stage("t", spark.createDataFrame(rows, schema), epoch)
+        held = store.staged("t", schema, touched)
+        seen.append({r.id for r in held.collect()})
+        store.replace(held.groupBy("id").agg(F.sum("v").alias("v")).where("v > 0"), touched)
+        return {tuple(r) for r in store.published(schema).collect()}
+
+    assert batch([("a", 1), ("b", 2)], 0) == {("a", 1), ("b", 2)}
+    assert batch([("a", 4)], 1) == {("a", 5), ("b", 2)}
+    assert batch([("b", -2)], 2) == {("a", 5)}
+    assert seen == [{"a", "b"}, {"a"}, {"b"}]

@@ -6,11 +6,11 @@ its key (a recording, a participant), so a batch is handled by
 
 1. staging its rows in a table partitioned by key bucket and batch id (a
    replayed batch overwrites its own partition, so nothing is repeated),
-2. finding the buckets its keys fall in,
-3. recomputing the product for every key of those buckets from all rows
-   staged so far, and
+2. finding its keys and the buckets they fall in,
+3. recomputing the product for these keys alone, from all rows staged so
+   far, and
 4. overwriting exactly those bucket partitions of the stored product
-   (dynamic partition overwrite), which replaces touched groups whole.
+   (dynamic partition overwrite) with the new rows and those of other keys.
 
 Progress is checkpointed by the streaming engine; a restart resumes from
 the last committed batch.  After all rows are processed, the stored product
@@ -54,6 +54,14 @@ class Source:
     keyed: Callable[[DataFrame], DataFrame]
 
 
+@dataclass
+class Touched:
+    """The keys of a batch, and the buckets they fall in."""
+
+    keys: DataFrame
+    buckets: list[int]
+
+
 class BucketedStore:
     """Staged inputs and one product table, both partitioned by key bucket."""
 
@@ -64,7 +72,7 @@ class BucketedStore:
     def staging_path(self, name: str) -> str:
         return os.path.join(self.root, "staging", name)
 
-    def stage(self, name: str, rows: DataFrame, epoch: int) -> list[int]:
+    def stage(self, name: str, rows: DataFrame, epoch: int) -> Touched:
         staged = rows.withColumn("_bucket", bucket_of(self.key, self.buckets)).withColumn("_epoch", F.lit(epoch))
         (
             staged.write.mode("overwrite")
@@ -72,26 +80,35 @@ class BucketedStore:
             .partitionBy("_bucket", "_epoch")
             .parquet(self.staging_path(name))
         )
-        return [r[0] for r in staged.select("_bucket").distinct().collect()]
+        batch = self.spark.read.parquet(self.staging_path(name)).where(F.col("_epoch") == epoch)
+        buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
+        return Touched(batch.select(*self.key).distinct(), buckets)
 
-    def staged(self, name: str, schema: str, buckets: list[int]) -> DataFrame:
+    def staged(self, name: str, schema: str, touched: Touched) -> DataFrame:
         try:
             rows = self.spark.read.parquet(self.staging_path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        rows = rows.where(F.col("_bucket").isin(buckets))
+        rows = rows.where(F.col("_bucket").isin(touched.buckets)).join(touched.keys, self.key, "left_semi")
         names = [part.strip().split(" ")[0] for part in schema.split(",")]
         return rows.select(*names)
 
-    def replace(self, product: DataFrame, touched: list[int]) -> None:
-        """Store the product of the touched buckets in place of what they held.
+    def replace(self, product: DataFrame, touched: Touched) -> None:
+        """Store the product of the touched keys in place of what they had.
 
         Each touched bucket also gets a row that isn't live, so that a bucket whose
         product is now empty is overwritten too.
         """
         out = product.withColumn("_bucket", bucket_of(self.key, self.buckets)).withColumn("_live", F.lit(True))
-        marks = self.spark.createDataFrame([(b, False) for b in touched], "_bucket int, _live boolean")
+        marks = self.spark.createDataFrame([(b, False) for b in touched.buckets], "_bucket int, _live boolean")
         out = out.unionByName(marks, allowMissingColumns=True)
+        try:
+            stored = self.spark.read.schema(out.schema).parquet(self.product_path)
+        except AnalysisException:
+            pass
+        else:
+            stored = stored.where(F.col("_bucket").isin(touched.buckets) & F.col("_live"))
+            out = out.unionByName(stored.join(touched.keys, self.key, "left_anti"))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -111,7 +128,7 @@ def run(
     spark: SparkSession,
     store: BucketedStore,
     sources: Sequence[Source],
-    recompute: Callable[[list[int]], DataFrame],
+    recompute: Callable[[Touched], DataFrame],
     max_files_per_trigger: int = 1,
 ) -> None:
     """Stream every source to completion, updating the store batch by batch."""
@@ -119,7 +136,7 @@ def run(
 
         def handle(batch: DataFrame, epoch: int, src: Source = src) -> None:
             touched = store.stage(src.name, src.keyed(batch), epoch)
-            if touched:
+            if touched.buckets:
                 store.replace(recompute(touched), touched)
 
         stream = (
@@ -179,8 +196,8 @@ def export_stream_ingest(spark: SparkSession, raw_path: str, root: str) -> DataF
     """The unified signal table, kept current as export lines arrive."""
     store = BucketedStore(spark, root, ["id", "session", "measurement"])
 
-    def recompute(buckets: list[int]) -> DataFrame:
-        raw = store.staged("raw_exports", SCHEMAS["raw_exports"], buckets)
+    def recompute(touched: Touched) -> DataFrame:
+        raw = store.staged("raw_exports", SCHEMAS["raw_exports"], touched)
         return unify_recordings(raw)
 
     run(spark, store, [Source("raw_exports", raw_path, _export_keys)], recompute)
@@ -191,9 +208,9 @@ def marker_table_upsert(spark: SparkSession, sheets_path: str, clocks_path: str,
     """The clean marker table, with whole participants recomputed on arrival."""
     store = BucketedStore(spark, root, ["id"])
 
-    def recompute(buckets: list[int]) -> DataFrame:
-        sheets = store.staged("marker_sheets", SCHEMAS["marker_sheets"], buckets)
-        clocks = store.staged("clock_lengths", SCHEMAS["clock_lengths"], buckets)
+    def recompute(touched: Touched) -> DataFrame:
+        sheets = store.staged("marker_sheets", SCHEMAS["marker_sheets"], touched)
+        clocks = store.staged("clock_lengths", SCHEMAS["clock_lengths"], touched)
         return clean_markers(sheets, clocks)
 
     sources = [Source("marker_sheets", sheets_path, _by_id), Source("clock_lengths", clocks_path, _by_id)]
@@ -205,10 +222,10 @@ def scr_event_upsert(spark: SparkSession, raw_path: str, sheets_path: str, clock
     """The skin-conductance reactivity table, replaced per participant on arrival."""
     store = BucketedStore(spark, root, ["id"])
 
-    def recompute(buckets: list[int]) -> DataFrame:
-        raw = store.staged("raw_exports", SCHEMAS["raw_exports"], buckets)
-        sheets = store.staged("marker_sheets", SCHEMAS["marker_sheets"], buckets)
-        clocks = store.staged("clock_lengths", SCHEMAS["clock_lengths"], buckets)
+    def recompute(touched: Touched) -> DataFrame:
+        raw = store.staged("raw_exports", SCHEMAS["raw_exports"], touched)
+        sheets = store.staged("marker_sheets", SCHEMAS["marker_sheets"], touched)
+        clocks = store.staged("clock_lengths", SCHEMAS["clock_lengths"], touched)
         sig = unify_recordings(raw)
         down = scr_downsampled(sig.where(F.col("measurement") == "SCR").drop("measurement"))
         events = scr_events(scr_labelled_samples(down, clean_markers(sheets, clocks)))
@@ -232,10 +249,10 @@ def hrv_summary_incremental(
     """Per-segment metrics stored by key; the three-sigma rule runs over the full store."""
     store = BucketedStore(spark, root, ["id"])
 
-    def recompute(buckets: list[int]) -> DataFrame:
-        beats = store.staged("corrected_beats", SCHEMAS["corrected_beats"], buckets)
-        sheets = store.staged("marker_sheets", SCHEMAS["marker_sheets"], buckets)
-        clocks = store.staged("clock_lengths", SCHEMAS["clock_lengths"], buckets)
+    def recompute(touched: Touched) -> DataFrame:
+        beats = store.staged("corrected_beats", SCHEMAS["corrected_beats"], touched)
+        sheets = store.staged("marker_sheets", SCHEMAS["marker_sheets"], touched)
+        clocks = store.staged("clock_lengths", SCHEMAS["clock_lengths"], touched)
         seg = filtered_segments(beats)
         metrics = segment_metrics(seg, SEGMENT).select(*SEGMENT, "rmssd", "meanhr")
         return metrics.join(marker_names(clean_markers(sheets, clocks)), SEGMENT, "left")
