@@ -165,6 +165,21 @@ def previous_values(
     return out.drop("_first", *[f"_p_{src}" for src in cols])
 
 
+def with_halo(df: DataFrame, idx: str, before: int, after: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Rows dealt to blocks of ``block_rows`` positions, each with the rows around it.
+
+    A row is copied to every block with a position that it precedes by up to
+    ``before`` rows or follows by up to ``after``, so frames of that reach are
+    whole for the block's own rows.  ``idx`` must have no gaps.  Adds ``_blk``
+    and ``_own``, which is false for copies.
+    """
+    first = F.greatest(F.floor((F.col(idx) - F.lit(after)) / F.lit(block_rows)), F.lit(0))
+    last = F.floor((F.col(idx) + F.lit(before)) / F.lit(block_rows))
+    return df.withColumn("_blk", F.explode(F.sequence(first, last))).withColumn(
+        "_own", F.col("_blk") == F.floor(F.col(idx) / F.lit(block_rows))
+    )
+
+
 def centered_moving_mean(
     df: DataFrame,
     col: str,
@@ -189,25 +204,8 @@ def centered_moving_mean(
     if k < 1:
         raise ValueError("window must hold at least one row")
     before, after = k - k // 2 - 1, k // 2
-    if before >= block_rows or after >= block_rows:
-        raise ValueError("block_rows must exceed the window")
     keys = list(keys)
-    pos = F.col(idx)
-    blk = F.floor(pos / F.lit(block_rows)).cast("long")
-    off = pos - blk * F.lit(block_rows)
-    # Each row belongs to its own block; rows near a block edge are copied
-    # into the neighbouring block as halo rows.
-    homes = F.array(
-        F.struct(blk.alias("_blk"), F.lit(True).alias("_own")),
-        F.when(off < F.lit(after), F.struct((blk - 1).alias("_blk"), F.lit(False).alias("_own"))),
-        F.when(
-            off >= F.lit(block_rows - before - 1),
-            F.struct((blk + 1).alias("_blk"), F.lit(False).alias("_own")),
-        ),
-    )
-    staged = df.withColumn("_home", F.explode(F.filter(homes, lambda h: h.isNotNull()))).select(
-        "*", F.col("_home._blk").alias("_blk"), F.col("_home._own").alias("_own")
-    ).drop("_home").where(F.col("_blk") >= 0)
+    staged = with_halo(df, idx, before + 1, after, block_rows)
     # Sums of differences from one value of the series: exactly 0 where it is flat.
     level = df.groupBy(*keys).agg(F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(idx))).alias("_level"))
     staged = attach(staged, level, keys)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vagus.functions import regex_group, remove_first
 from vagus.operators.events import MARK, label_asof, label_exact, resolve_markers
 from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of, previous_values, running_sums
-from vagus.operators.stats import drop_outliers, quantiles
+from vagus.operators.stats import drop_outliers
 from vagus.plans.markers import clean_markers
 from vagus.session import materialize
 from vagus.sources.tables import read_table
@@ -143,8 +143,8 @@ def event_hrv_from_beats(beats: DataFrame, markers: DataFrame, n: int = 30) -> D
 def beat_file_inventory(beat_intervals: DataFrame) -> DataFrame:
     """Per beat file: keys, beat count, missing and artefact-sized intervals, duration."""
     b = beat_file_keys(beat_intervals).dropDuplicates(["file_name", "line_no"])
-    med = quantiles(b, ["file_name"], "ibi", {"median": 0.5}).select("file_name", "median")
-    per = b.join(med, ["file_name"], "left")
+    # Intervals are whole milliseconds, so the counts that percentile keeps for a file stay few.
+    per = b.join(b.groupBy("file_name").agg(F.percentile("ibi", 0.5).alias("median")), ["file_name"])
     extreme = (F.col("ibi") < F.col("median") / 2) | (F.col("ibi") > F.col("median") * 2)
     return per.groupBy("file_name").agg(
         F.first("id").alias("id"),

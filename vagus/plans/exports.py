@@ -10,7 +10,7 @@ it.  Sample positions are rebuilt from line order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagus.functions import base_name, parse_number, regex_group
@@ -30,22 +30,24 @@ RECORDING = ["id", "session", "measurement"]
 TRAILING_WHITESPACE = " \t\r\n\f\x0b"
 
 
-def export_files(raw_exports: DataFrame) -> DataFrame:
-    """One row per export file with folder, id, session, measurement and piece.
+def export_keys() -> dict[str, Column]:
+    """Folder, id, session, measurement and piece from ``file_path``.
 
-    File names are parsed once per file rather than once per line; all four
-    keys are null for names that do not match the export pattern.
+    All but the folder are null for names that do not match the export pattern.
     """
-    files = raw_exports.select("file_path").distinct()
     base = base_name("file_path")
-    return files.select(
-        "file_path",
-        regex_group("file_path", r"^([^/]*)/", 1).alias("folder"),
-        regex_group(base, EXPORT_NAME_PATTERN, 1).alias("id"),
-        regex_group(base, EXPORT_NAME_PATTERN, 2).alias("session"),
-        regex_group(base, EXPORT_NAME_PATTERN, 3).alias("measurement"),
-        regex_group(base, EXPORT_NAME_PATTERN, 4).try_cast("int").alias("piece"),
-    )
+    return {
+        "folder": regex_group("file_path", r"^([^/]*)/", 1),
+        "id": regex_group(base, EXPORT_NAME_PATTERN, 1),
+        "session": regex_group(base, EXPORT_NAME_PATTERN, 2),
+        "measurement": regex_group(base, EXPORT_NAME_PATTERN, 3),
+        "piece": regex_group(base, EXPORT_NAME_PATTERN, 4).try_cast("int"),
+    }
+
+
+def export_files(raw_exports: DataFrame) -> DataFrame:
+    """One row per export file with the keys in its name."""
+    return raw_exports.select("file_path").distinct().withColumns(export_keys())
 
 
 def export_lines(raw_exports: DataFrame) -> DataFrame:
@@ -73,10 +75,12 @@ def export_lines(raw_exports: DataFrame) -> DataFrame:
 
 
 def distinct_data_lines(raw_exports: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Distinct data lines, hash-partitioned by (file, block of line number)."""
+    """Distinct data lines with their position ``_row`` in a (file, block of line number)."""
     lines = export_lines(raw_exports.where(F.col("line_no") > PREAMBLE_LINES))
     lines = lines.select("file_path", "line_no", "time", "value", block_of("line_no", block_rows).alias("_blk"))
-    return lines.repartition("file_path", "_blk").dropDuplicates(["file_path", "_blk", "line_no"])
+    lines = lines.repartition("file_path", "_blk").dropDuplicates(["file_path", "_blk", "line_no"])
+    within = Window.partitionBy("file_path", "_blk").orderBy("line_no")
+    return lines.withColumn("_row", F.row_number().over(within))
 
 
 def block_offsets(lines: DataFrame) -> DataFrame:
@@ -96,7 +100,7 @@ def block_offsets(lines: DataFrame) -> DataFrame:
         F.sum("_n").alias("_fn"), F.max_by("_last_t", F.col("_last_line")).alias("_flast")
     )
     # File names are parsed on the per-file summary: one row per file.
-    keyed = per_file.join(export_files(per_file), ["file_path"])
+    keyed = per_file.withColumns(export_keys())
     per_file = keyed.where(F.col("id").isNotNull()).withColumn("_piece", F.coalesce(F.col("piece"), F.lit(0)))
     earlier = Window.partitionBy(*RECORDING).orderBy("_piece", "file_path").rowsBetween(Window.unboundedPreceding, -1)
     prev_pieces = Window.partitionBy(*RECORDING).orderBy("_piece").rangeBetween(Window.unboundedPreceding, -1)
@@ -119,27 +123,24 @@ def unify_recordings(raw_exports: DataFrame, block_rows: int = DEFAULT_BLOCK_ROW
 
     Every distinct data line of a recording gives one row, unparsable fields
     as nulls.  Pieces are concatenated in piece order with their times shifted;
-    ``idx`` is the zero-based position by piece, then line number.
+    ``idx`` is the zero-based position by piece, then line number.  The exports
+    are read once: their parsed lines are staged, and what places a block in its
+    recording is a table with one row per block.
     """
-    lines = distinct_data_lines(raw_exports, block_rows)
-    offsets = block_offsets(lines)
-    joined = lines.join(offsets, ["file_path", "_blk"])
-    w = Window.partitionBy("file_path", "_blk").orderBy("line_no")
-    out = joined.select(
+    lines = materialize(distinct_data_lines(raw_exports, block_rows), "export-lines")
+    return lines.join(block_offsets(lines), ["file_path", "_blk"]).select(
         *RECORDING,
-        (F.col("_first") + F.row_number().over(w) - 1).cast("long").alias("idx"),
+        (F.col("_first") + F.col("_row") - 1).cast("long").alias("idx"),
         (F.col("time") + F.col("_shift")).alias("time"),
         "value",
     )
-    return materialize(out, "signals")
 
 
 def export_bad_lines(raw_exports: DataFrame) -> DataFrame:
     """Data lines of recognised recordings without a numeric time and value."""
-    recognised = export_files(raw_exports).where(F.col("id").isNotNull()).select("file_path")
     lines = export_lines(raw_exports.where(F.col("line_no") > PREAMBLE_LINES))
     bad = lines.where(F.col("time").isNull() | F.col("value").isNull())
-    bad = bad.dropDuplicates(["file_path", "line_no"]).join(recognised, ["file_path"], "left_semi")
+    bad = bad.dropDuplicates(["file_path", "line_no"]).where(base_name("file_path").rlike(EXPORT_NAME_PATTERN))
     reason = (
         F.when(F.col("time").isNull() & F.col("value").isNull(), "unparsable")
         .when(F.col("time").isNull(), "no_time")
@@ -161,17 +162,17 @@ def export_file_inventory(raw_exports: DataFrame) -> DataFrame:
         F.max("line_no").alias("last_line"),
         F.max_by("time", F.when(data & F.col("time").isNotNull(), F.col("line_no"))).alias("last_time"),
     )
-    keyed = per.join(export_files(per), ["file_path"])
-    return keyed.select(
+    return per.withColumns(export_keys()).select(
         "file_path", "folder", "id", "session", "measurement", "piece",
         "n_lines", "n_data", "n_bad", "first_line", "last_line", "last_time",
     )
 
 
 def signals(spark: SparkSession, root: str, measurement: str) -> DataFrame:
-    """Recordings of one measurement from the unified signal table."""
-    sig = unify_recordings(read_table(spark, root, "raw_exports"))
-    return sig.where(F.col("measurement") == measurement).drop("measurement")
+    """Recordings of one measurement; lines of other exports are left out before any work on them."""
+    raw = read_table(spark, root, "raw_exports")
+    raw = raw.where(F.col("file_path").rlike(rf"_{measurement}(_[1-9][0-9]*)?\.txt$"))
+    return unify_recordings(raw).where(F.col("measurement") == measurement).drop("measurement")
 
 
 # ------------------------------------------------------------------ queries

@@ -31,13 +31,14 @@ def write_products(spark: SparkSession, data: str, out: str) -> None:
     write_table(clean, at("markers_clean"), na="")
 
     raw = read_table(spark, data, "raw_exports")
-    sig = exports.unify_recordings(raw)
-    sig.write.mode("errorifexists").partitionBy("measurement").parquet(at("signals"))
+    exports.unify_recordings(raw).write.mode("errorifexists").partitionBy("measurement").parquet(at("signals"))
+    sig = spark.read.parquet(at("signals"))
     write_per_key(sig, ["measurement", "id", "session"], "idx", ["time", "value"], at("signal_files"))
     exports.export_bad_lines(raw).write.mode("errorifexists").parquet(at("export_quarantine"))
 
     down = scr.scr_downsampled(sig.where(F.col("measurement") == "SCR").drop("measurement"))
     down.write.mode("errorifexists").parquet(at("scr_32hz"))
+    down = spark.read.parquet(at("scr_32hz"))
     events = scr.scr_events(scr.scr_labelled_samples(down, clean))
     react = scr.scr_reactivity(events)
     write_table(react.drop("first_marker"), at("scr_reactivity"))
@@ -46,6 +47,7 @@ def write_products(spark: SparkSession, data: str, out: str) -> None:
 
     cond = pulse.condition_pulse(sig.where(F.col("measurement") == "BVP").drop("measurement"))
     cond.write.mode("errorifexists").parquet(at("pulse_conditioned"))
+    cond = spark.read.parquet(at("pulse_conditioned"))
     pack_series(cond, ["id", "session"], "idx", "value", at("pulse_packed"))
 
     beat = beats.beat_series(read_table(spark, data, "beat_intervals"))

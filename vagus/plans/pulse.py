@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagus.functions.spectra import correct_segment, spectrum_segment
-from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of, centered_moving_mean, position_index, previous_values
-from vagus.operators.stats import quantiles
+from vagus.operators.series import DEFAULT_BLOCK_ROWS, attach, block_of, centered_moving_mean, position_index, previous_values
 from vagus.plans.beats import (
     SEGMENT,
     beat_series,
@@ -28,7 +27,7 @@ from vagus.plans.beats import (
     segment_metrics,
 )
 from vagus.plans.exports import signals
-from vagus.plans.hrv import filtered_segments
+from vagus.plans.hrv import filtered_segments, hrv_time_domain, marker_names
 from vagus.plans.markers import clean_markers
 from vagus.plans.scr import downsample
 from vagus.session import materialize
@@ -45,14 +44,13 @@ MAD_FACTOR = 2.9
 def pulse_drift_trend(sig: DataFrame, k: int = 256) -> DataFrame:
     """Raw value, centred moving-mean trend and drift-corrected value per sample."""
     t = centered_moving_mean(sig, "value", REC, "idx", k, "trend")
-    out = t.select(*REC, "idx", "time", "value", "trend", (F.col("value") - F.col("trend")).alias("corrected"))
-    return materialize(out, "pulse-trend")
+    return t.select(*REC, "idx", "time", "value", "trend", (F.col("value") - F.col("trend")).alias("corrected"))
 
 
 def condition_pulse(sig: DataFrame, k: int = 256, from_hz: int = 256, to_hz: int = 128) -> DataFrame:
     """Drift-free pulse: value minus its moving mean, then downsampled."""
     t = pulse_drift_trend(sig, k).select(*REC, "idx", F.col("corrected").alias("value"))
-    return materialize(downsample(t, REC, from_hz, to_hz), "pulse")
+    return downsample(t, REC, from_hz, to_hz)
 
 
 def pulse_peaks(cond: DataFrame, threshold: float = 0.0, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -64,17 +62,17 @@ def pulse_peaks(cond: DataFrame, threshold: float = 0.0, block_rows: int = DEFAU
     window over the whole recording.
     """
     above = cond.where(F.col("value") > threshold).withColumn("_blk", block_of("idx", block_rows))
-    pos = position_index(above, REC, ["idx"], "_blk", out="_k")
+    pos = position_index(materialize(above, "pulse-above"), REC, ["idx"], "_blk", out="_k")
     runs = pos.withColumn("_run", F.col("idx") - F.col("_k"))
     best = runs.groupBy(*REC, "_run").agg(
         F.max_by(F.struct("idx", "time", "value"), F.struct(F.col("value"), -F.col("idx"))).alias("_p")
     )
-    return materialize(best.select(*REC, "_p.idx", "_p.time", "_p.value"), "peaks")
+    return best.select(*REC, "_p.idx", "_p.time", "_p.value")
 
 
 def pulse_ibis(peaks: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Intervals between successive peaks: id, session, beat, ibi (ms), time (s)."""
-    p = peaks.withColumn("_blk", block_of("idx", block_rows))
+    p = materialize(peaks.withColumn("_blk", block_of("idx", block_rows)), "peaks")
     p = position_index(p, REC, ["idx"], "_blk", out="_k")
     p = previous_values(p, {"time": "_prev"}, REC, ["idx"], "_blk")
     p = p.where(F.col("_k") >= 1)
@@ -89,19 +87,15 @@ def pulse_ibis(peaks: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFr
 def ibi_artifact_flags(seg: DataFrame) -> DataFrame:
     """Berntson criterion per segment and the beats whose change exceeds it."""
     p = previous_values(seg, {"ibi": "_prev"}, SEGMENT, ["idx"], "_blk")
-    p = p.withColumn("diff", F.abs(F.col("ibi") - F.col("_prev")))
-    qd = quantiles(p, SEGMENT, "diff", {"q1": 0.25, "q3": 0.75})
-    med = quantiles(p, SEGMENT, "ibi", {"med_ibi": 0.5}).select(*SEGMENT, "med_ibi")
-    crit = qd.join(med, SEGMENT, "left").select(
-        *SEGMENT,
-        (
-            (F.lit(MED_FACTOR) * (F.col("q3") - F.col("q1")) / 2
-             + (F.col("med_ibi") - F.lit(MAD_FACTOR) * (F.col("q3") - F.col("q1")) / 2) / 3)
-            / 2
-        ).alias("criterion"),
+    p = materialize(p.withColumn("diff", F.abs(F.col("ibi") - F.col("_prev"))), "diffs")
+    # Intervals repeat, so the counts that percentile keeps for a segment stay few.
+    crit = p.groupBy(*SEGMENT).agg(
+        (F.percentile("diff", 0.75) - F.percentile("diff", 0.25)).alias("_iqr"), F.percentile("ibi", 0.5).alias("_med")
     )
-    out = p.join(crit, SEGMENT, "left")
-    flagged = out.select(
+    largest = F.lit(MED_FACTOR) * F.col("_iqr") / 2
+    smallest = (F.col("_med") - F.lit(MAD_FACTOR) * F.col("_iqr") / 2) / 3
+    out = attach(p, crit.select(*SEGMENT, ((largest + smallest) / 2).alias("criterion")), SEGMENT)
+    return out.select(
         *SEGMENT,
         "idx",
         "ibi",
@@ -110,7 +104,6 @@ def ibi_artifact_flags(seg: DataFrame) -> DataFrame:
         F.coalesce(F.col("diff") > F.col("criterion"), F.lit(False)).alias("flagged"),
         "_blk",
     )
-    return materialize(flagged, "flags")
 
 
 CORRECTED_SCHEMA = "id string, session string, marker int, idx long, ibi double, corrected boolean"
@@ -161,6 +154,57 @@ def hrv_from_raw_pulse(sig: DataFrame, markers: DataFrame, n: int = 30, threshol
     )
 
 
+def drift_order_check(sig: DataFrame, from_hz: int = 256, to_hz: int = 128) -> DataFrame:
+    """Does it matter whether drift is removed before or after downsampling?
+
+    Per recording: root mean square and largest difference between the two
+    drift-free signals over the ``n`` positions where both have a value, and the
+    number of pulse peaks in each.
+    """
+    sig = materialize(sig, "pulse-raw")
+    early = materialize(condition_pulse(sig, from_hz, from_hz, to_hz), "drift-first")
+    late = centered_moving_mean(downsample(sig, REC, from_hz, to_hz), "value", REC, "idx", to_hz, "trend")
+    late = late.select(*REC, "idx", "time", (F.col("value") - F.col("trend")).alias("value"))
+    late = materialize(late, "downsampling-first")
+    both = early.join(late.select(*REC, "idx", F.col("value").alias("_late")), [*REC, "idx"])
+    gap = F.col("_late") - F.col("value")
+    out = both.groupBy(*REC).agg(
+        F.count(gap).alias("n"), F.sqrt(F.avg(gap * gap)).alias("rms_difference"), F.max(F.abs(gap)).alias("max_difference")
+    )
+    for name, signal in (("peaks_protocol", early), ("peaks_script", late)):
+        out = out.join(pulse_peaks(signal).groupBy(*REC).agg(F.count(F.lit(1)).alias(name)), REC, "left")
+    return out.fillna(0, ["peaks_protocol", "peaks_script"])
+
+
+def raw_pulse_metrics(sig: DataFrame, markers: DataFrame, n: int = 30) -> DataFrame:
+    """n_beats, rmssd and meanhr per event segment, from raw pulse.
+
+    Beats belong to the latest marker at or before their own, unrounded time.
+    Artefacts are replaced; segments with fewer than ``n`` beats are left out.
+    """
+    beats = pulse_ibis(pulse_peaks(condition_pulse(sig)))
+    beats = beats.select(*REC, (F.col("beat") - 1).cast("long").alias("idx"), "ibi", "time").withColumn("_blk", block_of("idx"))
+    fixed = ibi_artifact_correction(ibi_artifact_flags(segment_beats_asof(materialize(beats, "ibis"), markers)))
+    fixed = materialize(fixed, "fixed").withColumn("_blk", block_of("idx"))
+    return segment_metrics(keep_long_segments(fixed, n), SEGMENT).select(*SEGMENT, "n_beats", "rmssd", "meanhr")
+
+
+def hrv_agreement(raw: DataFrame, tool: DataFrame, markers: DataFrame) -> DataFrame:
+    """Two sets of segment metrics side by side, with their differences (raw minus tool).
+
+    A segment that only one side has gets nulls for the other.
+    """
+    sides = [
+        df.select(*SEGMENT, *[F.col(c).alias(f"{c}_{side}") for c in ("n_beats", "rmssd", "meanhr")])
+        for side, df in (("raw", raw), ("tool", tool))
+    ]
+    both = sides[0].join(sides[1], SEGMENT, "full").join(marker_names(markers), SEGMENT, "left")
+    columns = [*SEGMENT, "marker_name", "n_beats_raw", "n_beats_tool"]
+    for c in ("rmssd", "meanhr"):
+        columns += [f"{c}_raw", f"{c}_tool", (F.col(f"{c}_raw") - F.col(f"{c}_tool")).alias(f"{c}_diff")]
+    return both.select(*columns)
+
+
 # ------------------------------------------------------------------ queries
 
 
@@ -206,3 +250,13 @@ def hrv_frequency_domain_query(spark: SparkSession, root: str) -> DataFrame:
 
 def hrv_from_raw_pulse_query(spark: SparkSession, root: str) -> DataFrame:
     return hrv_from_raw_pulse(_bvp(spark, root), _markers(spark, root))
+
+
+def hrv_from_raw_pulse_check_query(spark: SparkSession, root: str) -> DataFrame:
+    markers = _markers(spark, root)
+    tool = hrv_time_domain(filtered_segments(read_table(spark, root, "corrected_beats")))
+    return hrv_agreement(raw_pulse_metrics(_bvp(spark, root), markers), tool, markers)
+
+
+def drift_order_check_query(spark: SparkSession, root: str) -> DataFrame:
+    return drift_order_check(_bvp(spark, root))

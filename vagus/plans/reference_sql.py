@@ -111,8 +111,10 @@ GROUP BY p.file_path
 
 RECORDING_QUALITY = "WITH " + SIGNALS + """,
 steps AS (
-  SELECT *, time - lag(time) OVER w AS step, lag(value) OVER w AS pv
-  FROM signals WINDOW w AS (PARTITION BY id, session, measurement ORDER BY idx)
+  SELECT *, lag(value) OVER (PARTITION BY id, session, measurement ORDER BY idx) AS pv,
+         time - last_value(time IGNORE NULLS) OVER (PARTITION BY id, session, measurement ORDER BY idx
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS step
+  FROM signals
 ),
 runs AS (
   SELECT *, sum(CASE WHEN value IS NULL OR pv IS NULL OR value <> pv THEN 1 ELSE 0 END)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vagus.functions import remove_first, role_of
 from vagus.operators.events import MARK, label_exact, resolve_markers
-from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of, previous_values
+from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of, previous_values, with_halo
 from vagus.operators.stats import group_zscore, mean_se
 from vagus.plans.exports import signals
 from vagus.plans.markers import clean_markers
@@ -24,6 +24,7 @@ from vagus.session import materialize
 from vagus.sources.tables import read_table
 
 REC = ["id", "session"]
+SEGMENT = ["id", "session", "marker"]
 BASELINE = "Baseline"
 
 # Event categories: the first matching rule names the category; events that
@@ -62,11 +63,8 @@ def downsample(df: DataFrame, keys: Sequence[str], from_hz: int, to_hz: int) ->
 
 
 def scr_downsampled(sig: DataFrame, from_hz: int = 256, to_hz: int = 32) -> DataFrame:
-    """Skin-conductance recordings at ``to_hz``: id, session, idx, time, value.
-
-    Written once and reused by the later skin-conductance stages.
-    """
-    return materialize(downsample(sig, REC, from_hz, to_hz), "scr32")
+    """Skin-conductance recordings at ``to_hz``: id, session, idx, time, value."""
+    return downsample(sig, REC, from_hz, to_hz)
 
 
 def scr_labelled_samples(
@@ -78,10 +76,10 @@ def scr_labelled_samples(
     dropped; `` start`` is removed from labels.
     """
     marks = resolve_markers(markers).withColumn("tick", F.col("time").cast("long") * F.lit(to_hz))
-    staged = down.withColumn("_blk", block_of("idx", block_rows))
+    staged = materialize(down.withColumn("_blk", block_of("idx", block_rows)), "scr32")
     labelled = label_exact(staged, marks, REC, (F.col("idx"), "tick"), ["idx"], "_blk")
     kept = labelled.where(F.col(MARK).isNotNull() & ~F.col(f"{MARK}.marker_name").contains(" end"))
-    out = kept.select(
+    return kept.select(
         *REC,
         "idx",
         "time",
@@ -90,7 +88,6 @@ def scr_labelled_samples(
         remove_first(F.col(f"{MARK}.marker_name"), " start").alias("marker_name"),
         "_blk",
     )
-    return materialize(out, "scr-labelled")
 
 
 def segment_positive_change(labelled: DataFrame, direction: str = "positive") -> DataFrame:
@@ -101,8 +98,7 @@ def segment_positive_change(labelled: DataFrame, direction: str = "positive") ->
     direction keeps every difference.  Zeros stay in the mean's denominator.
     The result column is ``pos_change``.
     """
-    seg = ["id", "session", "marker"]
-    p = previous_values(labelled, {"value": "_prev"}, seg, ["idx"], "_blk")
+    p = previous_values(labelled, {"value": "_prev"}, SEGMENT, ["idx"], "_blk")
     d = F.col("value") - F.col("_prev")
     if direction == "positive":
         d = F.when(d < 0, F.lit(0.0)).otherwise(d)
@@ -111,9 +107,65 @@ def segment_positive_change(labelled: DataFrame, direction: str = "positive") ->
     return p.groupBy("id", "session", "marker_name", "marker").agg(F.avg(d).alias("pos_change"))
 
 
+def scr_rise_and_fall(labelled: DataFrame) -> DataFrame:
+    """How much the signal rises and falls in each segment: mean, total and largest change.
+
+    One row per segment and direction.  Successive differences against the
+    direction count as zero; those with a missing side do not count at all, and
+    a segment without any has n = 0 and nulls.
+    """
+    p = previous_values(materialize(labelled, "scr-labelled"), {"value": "_prev"}, SEGMENT, ["idx"], "_blk")
+    change = F.col("value") - F.col("_prev")
+    rise = F.when(change < 0, F.lit(0.0)).otherwise(change)
+    fall = F.when(change > 0, F.lit(0.0)).otherwise(change)
+    g = p.groupBy(*SEGMENT, "marker_name").agg(
+        F.count(change).alias("n"),
+        *[
+            F.struct(F.lit(name).alias("direction"), F.avg(c).alias("mean_change"), F.sum(c).alias("total_change"), most(c).alias("largest_change")).alias(name)
+            for name, c, most in (("positive", rise, F.max), ("negative", fall, F.min))
+        ],
+    )
+    g = g.withColumn("_d", F.explode(F.array("positive", "negative")))
+    return g.select(*SEGMENT, "marker_name", "_d.direction", "n", "_d.mean_change", "_d.total_change", "_d.largest_change")
+
+
+def scr_response_peaks(
+    labelled: DataFrame, hz: int = 32, least: float = 0.05, reach_s: int = 3, rise_s: int = 1, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Skin-conductance responses per segment: how many, and how large.
+
+    A peak exceeds all values of the ``reach_s`` seconds before it and is not
+    below any of those after it.  Its onset is the lowest value before it in that
+    reach, the latest one on ties.  It is a response if the onset lies at least
+    ``rise_s`` seconds back and the rise from there is ``least`` microsiemens or
+    more.  Nothing beyond the segment counts.  Segments without responses have
+    n_responses = 0 and null amplitudes.
+    """
+    reach = reach_s * hz
+    rows = labelled.select(*SEGMENT, "marker_name", "idx", F.round("value", 7).alias("value"))
+    rows = with_halo(rows, "idx", reach, reach, block_rows)
+    series = Window.partitionBy(*SEGMENT, "_blk").orderBy("idx")
+    before, after = series.rowsBetween(-reach, -1), series.rowsBetween(1, reach)
+    point = F.when(F.col("value").isNotNull(), F.struct((-F.col("value")).alias("depth"), "idx"))
+    rows = rows.withColumns(
+        {"_top": F.max("value").over(before), "_onset": F.max(point).over(before), "_next": F.max("value").over(after)}
+    )
+    rise = F.round(F.col("value") + F.col("_onset.depth"), 7)
+    response = (
+        (F.col("value") > F.col("_top"))
+        & (F.col("_next").isNull() | (F.col("value") >= F.col("_next")))
+        & (F.col("idx") - F.col("_onset.idx") >= rise_s * hz)
+        & (rise >= least)
+    )
+    found = rows.where(F.col("_own")).withColumn("_rise", F.when(response, rise))
+    return found.groupBy(*SEGMENT, "marker_name").agg(
+        F.count("_rise").alias("n_responses"), F.avg("_rise").alias("mean_amplitude"), F.max("_rise").alias("max_amplitude")
+    )
+
+
 def scr_events(labelled: DataFrame) -> DataFrame:
     """Event scores with ``first_marker``, the label's lowest ordinal in the session."""
-    seg = segment_positive_change(labelled)
+    seg = segment_positive_change(materialize(labelled, "scr-labelled"))
     events = seg.groupBy("id", "session", "marker_name").agg(
         F.avg("pos_change").alias("scr_increase"), F.min("marker").alias("first_marker")
     )
@@ -195,8 +247,12 @@ def _markers(spark: SparkSession, root: str) -> DataFrame:
     return clean_markers(read_table(spark, root, "marker_sheets"), read_table(spark, root, "clock_lengths"))
 
 
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    return scr_labelled_samples(_down(spark, root), _markers(spark, root))
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    return scr_events(scr_labelled_samples(_down(spark, root), _markers(spark, root)))
+    return scr_events(_labelled(spark, root))
 
 
 def scr_downsampled_query(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +260,15 @@ def scr_downsampled_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scr_labelled_samples_query(spark: SparkSession, root: str) -> DataFrame:
-    return scr_labelled_samples(_down(spark, root), _markers(spark, root)).drop("_blk")
+    return _labelled(spark, root).drop("_blk")
+
+
+def scr_rise_and_fall_query(spark: SparkSession, root: str) -> DataFrame:
+    return scr_rise_and_fall(_labelled(spark, root)).drop("marker_name")
+
+
+def scr_response_peaks_query(spark: SparkSession, root: str) -> DataFrame:
+    return scr_response_peaks(_labelled(spark, root))
 
 
 def scr_by_event_query(spark: SparkSession, root: str) -> DataFrame:
