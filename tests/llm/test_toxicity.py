@@ -33,6 +33,19 @@ def test_held_out_documents(spark, data_root):
     assert (tested.predicted[tested.toxic == 0] == 0).mean() > 0.97
 
 
+def test_held_out_documents_of_all_languages(spark, data_root):
+    """Hostile words of languages without a word list are learned from labelled documents."""
+    folder = os.path.join(data_root, "sf0.1")
+    scores = score_documents_query(spark, folder).toPandas().set_index("doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").toPandas().set_index("doc_id")["toxic"]
+    lang = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").toPandas().set_index("doc_id")["lang"]
+    tested = scores[scores.held_out].join(labels, how="inner").join(lang)
+    other = tested[tested.lang != "en"]
+    assert tested.predicted[tested.toxic == 1].mean() > 0.8
+    assert other.predicted[other.toxic == 1].mean() > 0.6
+    assert other.predicted[other.toxic == 0].mean() < 0.02
+
+
 def test_odd_rows(spark):
     """Made-up insults, missing texts, repeated rows and a column that is already called score."""
     rows = [(i, f"calm words number {i}", 7) for i in range(40)] + [(50 + i, "you stupid pathetic loser", 7) for i in range(8)]

@@ -1,6 +1,7 @@
-"""Toxicity scores learned without hand-made labels.
+"""Toxicity scores learned from many weak voters.
 
-Many weak voters, each a small word list or a pattern, look at every document.
+Each voter, a small word list or a pattern, looks at every document.  Where some
+documents are labelled, further word lists come from them, in any language.
 A generative model of their votes estimates how often each voter fires on toxic
 and on clean text and which voters merely repeat each other.  Its posterior
 labels then train a linear classifier on words, which scores whole texts.
@@ -9,6 +10,8 @@ labels then train a linear classifier on words, which scores whole texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +48,8 @@ PATTERN_WORDS = {b"you", b"yourself", b"die", b"dead", b"shut", b"them"}
 # A-Z in lower case, other letters beyond ASCII as they are, everything else a space.
 LETTERS = bytes(b if b >= 128 or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 32 for b in range(256))
 EM_ROUNDS = 50
+LEARNED_VOTERS = 4
+COUNTED_AT_ONCE = 200_000
 
 
 def word_set(text: bytes | None) -> set[bytes]:
@@ -63,29 +68,35 @@ def voter_bits(text: bytes | None, words: dict[bytes, int], pattern: re.Pattern)
     return bits
 
 
-def label_model(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def label_model(votes: np.ndarray, counts: np.ndarray, truth: np.ndarray | None = None) -> np.ndarray:
     """Posterior probability of toxicity for each distinct row of 0/1 votes.
 
     Fits how often each voter fires given the true label by expectation
-    maximization.  Voters whose votes still go together within the clean and the
+    maximization.  Rows whose label is known have it in ``truth``, the others nan;
+    the result says what the votes alone tell.  A voter knows few languages, so
+    silence counts only where all voters are silent.  Voters whose votes still go together within the clean and the
     toxic documents are correlated; each vote then counts by one over one plus the
     sum of its squared correlations to others, so that copies of a voter share a vote.
     """
     total, weight = counts.sum(), np.ones(votes.shape[1])
-    fires = votes.any(1)
-    posterior = np.where(fires, 0.9, 0.02)
+    truth = np.full(len(votes), np.nan) if truth is None else truth
+    silent = ~votes.any(1)
+    posterior = np.where(silent, 0.02, 0.9)
     for part in range(2):
         for _ in range(EM_ROUNDS):
-            toxic, clean = posterior * counts, (1 - posterior) * counts
+            label = np.where(np.isnan(truth), posterior, truth)
+            toxic, clean = label * counts, (1 - label) * counts
             prior = (toxic.sum() + 1) / (total + 2)
             given_toxic = (toxic @ votes + 0.1) / (toxic.sum() + 1)
             given_clean = (clean @ votes + 0.01) / (clean.sum() + 1)
             given_toxic = np.maximum(given_toxic, given_clean)  # a vote never speaks for a clean text
-            step = np.log(given_toxic / given_clean) * votes + np.log((1 - given_toxic) / (1 - given_clean)) * (1 - votes)
-            odds = np.log(prior / (1 - prior)) + step @ weight
+            silence = (toxic[silent].sum() + 0.1) / (toxic.sum() + 1) / (clean[silent].sum() + 0.1) * (clean.sum() + 0.2)
+            odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(given_toxic / given_clean))
+            odds += np.where(silent, min(np.log(silence), 0), 0)
             posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if part == 0:
-            residual = votes - (posterior[:, None] * given_toxic + (1 - posterior)[:, None] * given_clean)
+            label = np.where(np.isnan(truth), posterior, truth)
+            residual = votes - (label[:, None] * given_toxic + (1 - label)[:, None] * given_clean)
             residual -= counts @ residual / total
             covariance = (residual * counts[:, None]).T @ residual / total
             rate = counts @ votes / total
@@ -124,29 +135,89 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.constant - sum(self.weights[w] for w in sorted(words)))))
 
 
-def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int = 256) -> ToxicityModel:
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the labelled documents that are not held out, one row for each."""
+    return labels.where("toxic is not null").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
+def telling_words(docs: DataFrame, labels: DataFrame) -> list[bytes]:
+    """Words that mark toxic texts, whatever their language, the surest first.
+
+    Counts the words of all ``docs`` with a row in ``labels`` (``doc_id`` and
+    ``toxic``, 1 or 0) that are not held out.  A word is taken if the toxic share of
+    the documents that have it is at least three times that of all documents (or
+    half way from that to 1, if this is less), and if chance would bring less than
+    one such word in the whole vocabulary by Chernoff's bound.
+    """
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[bytes] = Counter()
+        toxic: Counter[bytes] = Counter()
+
+        def counted() -> pd.DataFrame:
+            rows = pd.DataFrame({"word": list(seen), "n": list(seen.values()), "toxic": [toxic[w] for w in seen]})
+            seen.clear()
+            toxic.clear()
+            return rows.astype({"word": object, "n": "int64", "toxic": "int64"})
+
+        for frame in frames:
+            for text, label in zip(frame["data"], frame["toxic"]):
+                words = word_set(text) | {b""}  # the empty word counts the documents
+                seen.update(words)
+                if label:
+                    toxic.update(words)
+                if len(seen) > COUNTED_AT_ONCE:
+                    yield counted()
+        yield counted()
+
+    labelled = in_small_batches(docs).select("doc_id", F.col("text").cast("binary").alias("data")).join(known_labels(labels), "doc_id")
+    counts = checkpointed(
+        labelled.select("data", "toxic")
+        .mapInPandas(count, "word binary, n long, toxic long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    )
+    every = counts.where(F.length("word") == 0).first()
+    if not every or not 0 < every.toxic < every.n:
+        return []
+    base = every.toxic / every.n
+    share = F.col("toxic") / F.col("n")
+    clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    surprise = F.col("n") * (share * F.log(share / base) + clean)
+    found = counts.where((F.length("word") > 0) & (share >= min(3 * base, (1 + base) / 2))).withColumn("surprise", surprise)
+    return [bytes(r.word) for r in found.where(F.col("surprise") > float(np.log(counts.count()))).orderBy(F.desc("surprise"), "word").collect()]
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int = 20_000, most_words: int = 256) -> ToxicityModel:
     """Fit the label model on the votes of all ``docs`` and the classifier on a sample of them.
 
-    The votes of every document are counted.  The classifier sees about
+    With ``labels``, the words that tell toxic documents apart are dealt out to
+    further voters, and both models start from the labels that are known.  The votes of every document are counted.  The classifier sees about
     ``sample_rows`` documents, half of them with votes if there are as many,
     chosen by a hash of their text, and weighs up to ``most_words`` words that
     are at least three times as frequent in toxic as in other documents.
     """
     words = {w.encode(): i for i, line in enumerate(WORD_VOTERS.values()) for w in line.split()}
     pattern = re.compile("|".join(f"({p})" for p in PATTERN_VOTERS.values()).encode())
-    voters = len(WORD_VOTERS) + len(PATTERN_VOTERS)
+    fixed = len(WORD_VOTERS) + len(PATTERN_VOTERS)
+    voters = fixed + LEARNED_VOTERS
+    known = docs.select("doc_id", F.lit(None).cast("int").alias("toxic")).limit(0) if labels is None else known_labels(labels)
+    if labels is not None:
+        learned = [w for w in telling_words(docs, labels) if w not in words]
+        words |= {w: fixed + i % LEARNED_VOTERS for i, w in enumerate(learned)}
 
     @pandas_udf("int")
     def vote(texts: pd.Series) -> pd.Series:
         return pd.Series([voter_bits(t, words, pattern) for t in texts], dtype="int32")
 
     data = F.col("text").cast("binary")
-    tally = in_small_batches(docs).select(vote(data).alias("bits")).groupBy("bits").count().toPandas()  # at most 2 ** voters rows; the voters are fixed
+    voted = in_small_batches(docs).select("doc_id", vote(data).alias("bits")).join(known, "doc_id", "left")
+    tally = voted.groupBy("bits", "toxic").count().toPandas()  # at most 3 * 2 ** voters rows; the number of voters is fixed
     if tally.empty:
         return ToxicityModel({}, -5.0)
     votes = (tally["bits"].to_numpy()[:, None] >> np.arange(voters) & 1).astype(float)
     counts = tally["count"].to_numpy(float)
-    posterior = label_model(votes, counts)
+    posterior = label_model(votes, counts, tally["toxic"].to_numpy(float, na_value=np.nan))
 
     fired = counts[tally["bits"] > 0].sum()
     share_fired = min(1.0, sample_rows / 2 / max(1.0, fired))
@@ -165,7 +236,11 @@ def train_toxicity(docs: DataFrame, sample_rows: int = 20_000, most_words: int =
         return pd.DataFrame(rows, columns=["label", "words"]).astype({"label": "float64"})
 
     sample = checkpointed(
-        docs.where(draw < max(share_fired, share_silent)).select(drawn(data, draw).alias("d")).select("d.*").where("label is not null")
+        docs.where(draw < max(share_fired, share_silent))
+        .select("doc_id", drawn(data, draw).alias("d"))
+        .where("d.label is not null")
+        .join(known, "doc_id", "left")
+        .select(F.coalesce(F.col("toxic").cast("double"), "d.label").alias("label"), "d.words")
     )
     size, base = sample.agg(F.count("*"), F.avg("label")).first()
     if not size or not base:
@@ -217,22 +292,22 @@ def held_out(id_col: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
 
 
-def toxicity_scores(docs: DataFrame, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame | None = None, threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on) of every document."""
-    model = train_toxicity(docs.where(~held_out()))
+    model = train_toxicity(docs.where(~held_out()), labels)
     scored = with_toxicity(docs.select("doc_id", "text"), model)
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
 
 
-def without_toxic(docs: DataFrame, threshold: float = 0.3) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame | None = None, threshold: float = 0.3) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more."""
-    model = train_toxicity(docs)
+    model = train_toxicity(docs, labels)
     name = "_toxicity_score"
     return with_toxicity(docs, model, name).where(F.col(name) < threshold).drop(name)
 
 
 def score_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from the votes on three quarters of them."""
-    return toxicity_scores(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Toxicity of every document, learned from the votes on three quarters of them and their labels."""
+    return toxicity_scores(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
