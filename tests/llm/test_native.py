@@ -45,6 +45,16 @@ def test_reputation_shrinks_towards_the_domain(spark):
     assert got["new.good.org"].reputation > 0.7 and got["one.good.org"].reputation > 0.5
 
 
+def test_a_hot_host_does_not_hide_bad_ones(spark):
+    """Made-up hosts of one domain: many good ones, ten bad ones, and one with most of all pages."""
+    hosts = [(f"good{i}.site.org", 85, 15) for i in range(200)] + [(f"bad{i}.site.org", 0, 100) for i in range(10)]
+    for more in ([], [("hot.site.org", 85_000, 15_000)]):
+        counts = spark.createDataFrame(hosts + more, "host string, good int, bad int")
+        pages = counts.selectExpr("host", "explode(concat(array_repeat(1, good), array_repeat(0, bad))) as good")
+        blocked = {r.host for r in host_reputation(pages).collect() if r.at_best < 0.5}
+        assert blocked == {f"bad{i}.site.org" for i in range(10)}
+
+
 def plain_minimax(sizes, shards):
     """The smallest possible largest sum over all ways to cut the list."""
     best = sum(sizes)

@@ -19,6 +19,8 @@ CRAWL_RULES = [
 # Suffixes of two labels under which anyone can register a name.
 SHARED_SUFFIXES = ["co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "com.br", "co.in", "com.cn", "co.kr", "co.za", "com.mx", "com.tr"]
 LEVELS = ["everything", "suffix", "domain", "host"]
+# Correlations between the pages of a group that are tried, from 0.001 to 0.9.
+ALIKE = [0.001 * 900 ** (k / 40) for k in range(41)]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -48,7 +50,9 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     unknown).  Each level, from all pages over suffix and registered domain down to
     the host, has a beta prior around the estimate of the level above.  The
     strength of a level's prior comes from how much its groups differ beyond
-    chance.  Returns ``host``, ``reputation`` (posterior mean) and ``at_best``,
+    chance: it is the likeliest one if counts are about normal with the variance of
+    a beta-binomial, in which a large group weighs little more than a middling one.
+    Returns ``host``, ``reputation`` (posterior mean) and ``at_best``,
     which is ``deviations`` posterior standard deviations higher.
     """
     labels = F.split("host", r"\.")
@@ -66,10 +70,10 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     for higher, level in zip(LEVELS, LEVELS[1:]):
         groups = table.groupBy(*dict.fromkeys([level, higher])).agg(F.sum("n").alias("n"), F.sum("good").alias("good")).join(above, higher)
         spread = F.col("mean") * (1 - F.col("mean"))
-        excess, pairs = groups.agg(
-            F.sum((F.col("good") - F.col("n") * F.col("mean")) ** 2 / spread - F.col("n")), F.sum(F.col("n") * (F.col("n") - 1))
-        ).first() or (0, 0)
-        alike = min(max((excess or 0) / pairs if pairs else 0.1, 0.001), 0.9)
+        off = (F.col("good") - F.col("n") * F.col("mean")) ** 2 / (F.col("n") * spread)
+        wider = [1 + (F.col("n") - 1) * alike for alike in ALIKE]
+        misfits = groups.where("n > 1").agg(*[F.sum(F.log(w) + off / w) for w in wider]).first()
+        alike = 0.1 if misfits[0] is None else min(zip(misfits, ALIKE))[1]
         strength = 1 / alike - 1
         size = F.col("n") + strength
         mean = (F.col("good") + strength * F.col("mean")) / size
