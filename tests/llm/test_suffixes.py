@@ -66,6 +66,14 @@ def test_repeats_equal_a_plain_search(spark, monkeypatch, in_lot):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == plain(docs)
 
 
+def test_text_that_fills_a_block(spark):
+    """An invented text as long as the bytes taken at once, which repeats a passage of its own, alone in its batch."""
+    text = "".join(random.Random(3).choices("abcdefgh", k=suffixes.BYTES_AT_ONCE - 1001))
+    text += "-" + text[5000:6000]
+    (got,) = without_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (got.n_bytes, got.n_removed, got.n_spans) == (suffixes.BYTES_AT_ONCE, 1000, 1)
+
+
 def test_odd_rows(spark):
     text = "some words that are long enough to be found again " * 3
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None)]

@@ -190,7 +190,7 @@ def repeated_spans(texts: DataFrame, by_id: DataFrame) -> DataFrame:
         for frame in frames:
             ids, versions, data = frame["doc_id"].to_numpy(), frame["version"].to_numpy(), frame["data"].tolist()
             size = np.cumsum([len(d) for d in data])
-            edges = np.searchsorted(size, np.arange(0, size[-1] + BYTES_AT_ONCE, BYTES_AT_ONCE)) if len(size) else []
+            edges = np.append(np.searchsorted(size, np.arange(0, size[-1], BYTES_AT_ONCE)), len(data)) if len(size) else []
             for low, high in zip(edges[:-1], edges[1:]):
                 for part in parts(data, low, high):
                     anchor, content, number, start, count = regions([data[i][a:b] for i, a, b in part])
