@@ -136,3 +136,14 @@ def test_leaks_equal_all_windows(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
     assert {r.doc_id for r in without_items(frame, targets).collect()} == {None, *dict(docs)} - {d for d, _ in expected}
     assert find_items(frame.limit(0), targets).count() == 0 == find_items(frame, targets.limit(0)).count()
+
+
+def test_reordered_and_cut_leaks(spark):
+    """An invented item with its halves swapped, and one in which the document ends."""
+    item = [f"w{i}" for i in range(50)]
+    other = [f"x{i}" for i in range(40)]
+    docs = [(1, " ".join([*other, *item[25:], *item[:25], *other])), (2, " ".join([*other, *item[:42]])), (3, " ".join([*other, *item[:38]]))]
+    items = [(7, " ".join(item))]
+    assert plain_leaks(docs, items) == {(1, 7), (2, 7)}
+    got = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start) for r in got.collect()} == {(1, 7, 40), (2, 7, 40)}

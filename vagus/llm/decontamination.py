@@ -51,6 +51,13 @@ def weighted_similarity(left: Column, right: Column) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+def _starts(places: Column, needed: Column, size: Column) -> Column:
+    """Every start of a window of ``size`` that holds at least ``needed`` of the ordered ``places``."""
+    last = lambda i: F.get(places, i + needed - 1)
+    run = lambda p, i: F.when(last(i) - p < size, F.sequence(F.greatest(last(i) - size + 1, F.lit(0)), p))
+    return F.array_distinct(F.flatten(F.filter(F.transform(places, run), lambda r: r.isNotNull())))
+
+
 def if_small(df: DataFrame) -> DataFrame:
     """``df``, marked for broadcasting if it is known to have few rows."""
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
@@ -61,36 +68,34 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
     Returns ``doc_id``, ``item_id``, the best ``similarity`` and the ``start`` of
-    that passage as a word number.  A passage so similar holds at least
-    2 * least / (1 + least) of the item's shingles, so documents with fewer are
-    left out before any window is built, and it starts no further from where the
-    shared shingles point than the number of shingles that may differ.  Items of
-    fewer than five words, and rows without an id, match nothing.
+    that passage as a word number.  A passage so similar, in whatever order and
+    even if the document ends within it, has at least ``least`` times as many
+    shingles in common with the item as the item has.  So only windows with that
+    many places where any of the item's shingles stands are built.  Items of fewer
+    than five words, and rows without an id, match nothing.
     """
-    share = 2 * least / (1 + least)
     wanted = checkpointed(
         items.select("item_id", shingles(F.col("text")).alias("item"))
         .where("item_id is not null and size(item) > 0")
         .dropDuplicates()
-        .withColumn("slack", F.ceil(F.size("item") * (1 - share)).cast("int"))
     )
     parts = wanted.select("item_id", F.size("item").alias("size"), F.posexplode("item").alias("place", "shingle"))
     found = docs.where("doc_id is not null").select("doc_id", F.posexplode(shingles(F.col("text"))).alias("at", "shingle"))
     pairs = checkpointed(
         found.join(if_small(parts), "shingle")
         .groupBy("doc_id", "item_id", "size")
-        .agg(F.collect_set("place").alias("places"), F.collect_set(F.col("at") - F.col("place")).alias("starts"))
-        .where(F.size("places") >= F.floor(F.col("size") * share))
-        .select("doc_id", "item_id", "starts")
+        .agg(F.count_distinct("place").alias("places"), F.array_sort(F.collect_set("at")).alias("found"))
+        .withColumn("needed", F.ceil(F.col("size") * least - 1e-6).cast("int"))
+        .where((F.col("places") >= F.col("needed")) & (F.size("found") >= F.col("needed")))
+        .select("doc_id", "item_id", _starts(F.col("found"), F.col("needed"), F.col("size")).alias("starts"))
+        .where("size(starts) > 0")
     )
     texts = docs.select("doc_id", "text").join(if_small(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
-    near = F.explode(F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s - F.col("slack"), s + F.col("slack"))))))
     hashed = texts.select("doc_id", shingles(F.col("text")).alias("hashes"))
     windows = (
         pairs.join(wanted, "item_id")
         .join(hashed, "doc_id")
-        .select("doc_id", "item_id", "item", "hashes", near.alias("start"))
-        .where("start >= 0 and start < size(hashes)")
+        .select("doc_id", "item_id", "item", "hashes", F.explode("starts").alias("start"))
         .select("doc_id", "item_id", "start", F.slice("hashes", F.col("start") + 1, F.size("item")).alias("window"))
     )
     coded = windows.withColumn("code", fingerprint(F.col("window")))
