@@ -64,9 +64,9 @@ def test_held_out_documents(spark, data_root):
 def test_odd_rows(spark):
     """Missing texts and languages, texts without letters, repeated rows, a clashing column."""
     rows = [(i, "the cat and the dog " * 3, "en", 1) for i in range(9)] + [(20 + i, "der Hund und die Katze", "de", 1) for i in range(9)]
-    rows += [(None, None, "en", 1), (40, "", None, 1), (41, "12 34 !", "en", 1), (41, "12 34 !", "en", 1), (42, "the dog " * 90000, None, 1)]
+    rows += [(None, None, "en", 1), (40, "", None, 1), (43, "½ ² Ⅷ", None, 1), (41, "12 34 !", "en", 1), (41, "12 34 !", "en", 1), (42, "the dog " * 90000, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
     got = [(r.doc_id, r.lang_pred) for r in predicted_languages(docs).collect()]
     assert len(got) == len(rows)
-    assert {(None, "und"), (40, "und"), (41, "und"), (42, "en"), (0, "en"), (20, "de")} <= set(got)
+    assert {(None, "und"), (40, "und"), (41, "und"), (43, "und"), (42, "en"), (0, "en"), (20, "de")} <= set(got)
     assert predicted_languages(docs.limit(0)).count() == 0

@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 
-from vagus.llm.toxicity import label_model, score_documents_query, toxicity_scores, without_toxic
+from vagus.llm.toxicity import label_model, logistic, score_documents_query, toxicity_scores, without_toxic
 
 
 def test_label_model_finds_the_toxic_votes():
@@ -21,6 +21,23 @@ def test_label_model_finds_the_toxic_votes():
     assert posterior[~a & ~b].max() < 0.1
 
 
+def test_logistic_regression_equals_a_dense_one():
+    """Drawn rows of few features, some of them repeated, against Newton steps on the whole matrix."""
+    rng = np.random.default_rng(1)
+    rows = [sorted(rng.choice(12, rng.integers(0, 5), replace=False).tolist()) for _ in range(200)]
+    labels, repeats = rng.random(200), rng.integers(1, 4, 200).astype(float)
+    x = np.zeros((200, 13))
+    x[:, -1] = 1
+    for line, found in zip(x, rows):
+        line[found] = 1
+    weights, ridge = np.zeros(13), np.append(np.full(12, 0.5), 1e-6)
+    for _ in range(30):
+        fitted = 1 / (1 + np.exp(-x @ weights))
+        curve = (x * (repeats * fitted * (1 - fitted))[:, None]).T @ x + np.diag(ridge)
+        weights += np.linalg.solve(curve, x.T @ (repeats * (labels - fitted)) - ridge * weights)
+    assert np.allclose(logistic(rows, labels, repeats, 12, 0.5), weights, atol=1e-6)
+
+
 def test_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scores = score_documents_query(spark, folder).toPandas().set_index("doc_id")

@@ -8,7 +8,6 @@ bits wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ from vagus.llm.toxicity import held_out
 
 ORDER = 4
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BYTES_AT_ONCE = 1 << 20
 SLOTS = 1 << 20
 
@@ -110,7 +108,7 @@ class LanguageModel:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         rows, held = [], 0
         for row, text in enumerate([*texts, None]):
-            if row < len(texts) and text and LETTER.search(text):
+            if row < len(texts) and text and any(map(str.isalpha, text)):
                 rows.append(row)
                 held += len(text)
             if rows and (held > BYTES_AT_ONCE or row == len(texts)):
@@ -164,7 +162,8 @@ def train_languages(docs: DataFrame, most_grams: int = 400_000) -> LanguageModel
 def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` of each whole text, replacing columns of these names.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0.  Of languages
+    that need equally many bits, the first by name is predicted.
     """
 
     @pandas_udf("lang_pred string, score double")

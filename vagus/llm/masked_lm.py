@@ -66,15 +66,28 @@ def numbered(texts: list[str | None], known: dict[str, int]) -> tuple[np.ndarray
     return np.array(ids, np.int16), np.array(sizes)
 
 
+def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exponentials of logits, their sum in each row, and what was subtracted from the logits before."""
+    most = logits.max()  # much faster than the largest of each row
+    out = np.exp(logits - most)
+    total = out @ np.ones(out.shape[1], out.dtype)
+    if not total.all():
+        most = logits.max(1)
+        out = np.exp(logits - most[:, None])
+        total = out.sum(1)
+    return out, total, most
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
-    out = np.exp(logits - logits.max(1, keepdims=True))
-    return out / out.sum(1, keepdims=True)
+    out, total, _ = exponentials(logits)
+    out *= (1 / total)[:, None]
+    return out
 
 
 def log_share(logits: np.ndarray, index: np.ndarray) -> np.ndarray:
     """The logarithm of the softmax at one place of each row."""
-    logits = logits - logits.max(1, keepdims=True)
-    return logits[np.arange(len(index)), index] - np.log(np.exp(logits).sum(1))
+    _, total, most = exponentials(logits)
+    return logits[np.arange(len(index)), index] - most - np.log(total)
 
 
 def forward(weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -121,7 +134,7 @@ def learn(weights: Weights, memory: Weights, ids: np.ndarray, rate: float = 0.05
         order = np.argsort(part, kind="stable")
         present, first = np.unique(part[order], return_index=True)
         slope = {
-            "side": np.stack([(to_hidden * words[2 + r : 2 + r + len(real)]).sum(0) for r in REACH]),
+            "side": np.stack([np.einsum("ij,ij->j", to_hidden, words[2 + r : 2 + r + len(real)]) for r in REACH]),
             "class_": hidden.T @ of_class, "class_bias": of_class.sum(0), "given": member.T @ to_informed,
             "place": informed.T @ of_place, "place_bias": member.T @ of_place,
         }

@@ -50,6 +50,7 @@ LETTERS = bytes(b if b >= 128 or chr(b).islower() else ord(chr(b).lower()) if ch
 EM_ROUNDS = 50
 LEARNED_VOTERS = 4
 COUNTED_AT_ONCE = 200_000
+GUESSED = 0.1  # what a document counts whose label comes from votes, where others have a known one
 
 
 def word_set(text: bytes | None) -> set[bytes]:
@@ -106,17 +107,40 @@ def label_model(votes: np.ndarray, counts: np.ndarray, truth: np.ndarray | None
     return posterior
 
 
-def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a ridge-penalized logistic regression on probabilistic labels; the last one is the constant."""
-    x = np.hstack([features, np.ones((len(features), 1))])
-    ridge = np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
-    weights = np.zeros(x.shape[1])
+def logistic(rows: list[list[int]], labels: np.ndarray, repeats: np.ndarray, size: int, penalty: float = 0.5) -> np.ndarray:
+    """Weights of a ridge-penalized logistic regression on probabilistic labels; the last one is the constant.
+
+    Each row lists the features it has, of ``size``, and stands for as many equal
+    ones as ``repeats`` says.  Newton steps are solved by conjugate gradients, so
+    the cost grows with the features present, not with all there are.
+    """
+    row = np.repeat(np.arange(len(rows)), [len(r) + 1 for r in rows])
+    column = np.concatenate([[*r, size] for r in rows]).astype(np.int64)
+    ridge = np.append(np.full(size, penalty), 1e-6)
+
+    def fit(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, weights[column], len(rows))
+
+    def back(values: np.ndarray) -> np.ndarray:
+        return np.bincount(column, values[row], size + 1)
+
+    weights = np.zeros(size + 1)
     for _ in range(30):
-        fitted = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - fitted) - ridge * weights
-        curve = (x * (fitted * (1 - fitted))[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curve, slope)
+        fitted = 1 / (1 + np.exp(-np.clip(fit(weights), -30, 30)))
+        curve = repeats * np.maximum(fitted * (1 - fitted), 1e-9)
+        rest = back(repeats * (labels - fitted)) - ridge * weights
+        scale = back(curve) + ridge
+        step, ahead, size_before, goal = np.zeros(size + 1), np.zeros(size + 1), 1.0, 1e-12 * (rest @ (rest / scale))
+        for _ in range(500):
+            near = rest / scale
+            now = rest @ near
+            if now <= goal:
+                break
+            ahead = near + ahead * (now / size_before)
+            bent = back(curve * fit(ahead)) + ridge * ahead
+            step += ahead * (now / (ahead @ bent))
+            rest = rest - bent * (now / (ahead @ bent))
+            size_before = now
         weights += step
         if np.abs(step).max() < 1e-6:
             break
@@ -144,7 +168,7 @@ def telling_words(docs: DataFrame, labels: DataFrame) -> list[bytes]:
     """Words that mark toxic texts, whatever their language, the surest first.
 
     Counts the words of all ``docs`` with a row in ``labels`` (``doc_id`` and
-    ``toxic``, 1 or 0) that are not held out.  A word is taken if the toxic share of
+    ``toxic``, 1 or 0) that are not held out, and those of equal texts once.  A word is taken if the toxic share of
     the documents that have it is at least three times that of all documents (or
     half way from that to 1, if this is less), and if chance would bring less than
     one such word in the whole vocabulary by Chernoff's bound.
@@ -170,7 +194,9 @@ def telling_words(docs: DataFrame, labels: DataFrame) -> list[bytes]:
                     yield counted()
         yield counted()
 
-    labelled = in_small_batches(docs).select("doc_id", F.col("text").cast("binary").alias("data")).join(known_labels(labels), "doc_id")
+    codes = docs.select("doc_id", F.xxhash64("text").alias("code")).join(known_labels(labels), "doc_id")
+    distinct = codes.groupBy("code").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).drop("code")
+    labelled = in_small_batches(docs).select("doc_id", F.col("text").cast("binary").alias("data")).join(distinct, "doc_id")
     counts = checkpointed(
         labelled.select("data", "toxic")
         .mapInPandas(count, "word binary, n long, toxic long")
@@ -188,14 +214,15 @@ def telling_words(docs: DataFrame, labels: DataFrame) -> list[bytes]:
     return [bytes(r.word) for r in found.where(F.col("surprise") > float(np.log(counts.count()))).orderBy(F.desc("surprise"), "word").collect()]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int = 20_000, most_words: int = 256) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int = 20_000) -> ToxicityModel:
     """Fit the label model on the votes of all ``docs`` and the classifier on a sample of them.
 
     With ``labels``, the words that tell toxic documents apart are dealt out to
-    further voters, and both models start from the labels that are known.  The votes of every document are counted.  The classifier sees about
-    ``sample_rows`` documents, half of them with votes if there are as many,
-    chosen by a hash of their text, and weighs up to ``most_words`` words that
-    are at least three times as frequent in toxic as in other documents.
+    further voters, and both models start from the labels that are known.  The
+    votes of every document are counted.  The classifier sees about ``sample_rows``
+    documents, half of them with votes if there are as many, chosen by a hash of
+    their text, and weighs all words that are at least three times as frequent in
+    toxic as in other documents and occur in three toxic ones.
     """
     words = {w.encode(): i for i, line in enumerate(WORD_VOTERS.values()) for w in line.split()}
     pattern = re.compile("|".join(f"({p})" for p in PATTERN_VOTERS.values()).encode())
@@ -223,7 +250,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame | None = None, sample_rows
     share_fired = min(1.0, sample_rows / 2 / max(1.0, fired))
     share_silent = min(1.0, sample_rows / 2 / max(1.0, counts.sum() - fired))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    labels = dict(zip(tally["bits"].tolist(), posterior.tolist()))
+    guess = dict(zip(tally["bits"].tolist(), posterior.tolist()))
 
     @pandas_udf("label double, words array<string>")
     def drawn(texts: pd.Series, draws: pd.Series) -> pd.DataFrame:
@@ -232,45 +259,47 @@ def train_toxicity(docs: DataFrame, labels: DataFrame | None = None, sample_rows
         for text, at in zip(texts, draws):
             bits = voter_bits(text, words, pattern)
             taken = at < (share_fired if bits else share_silent)
-            rows.append((labels[bits], sorted(w.decode("utf-8", "replace") for w in word_set(text))) if taken else (None, None))
+            rows.append((guess[bits], sorted(w.decode("utf-8", "replace") for w in word_set(text))) if taken else (None, None))
         return pd.DataFrame(rows, columns=["label", "words"]).astype({"label": "float64"})
 
+    drawn = drawn.asNondeterministic()  # else the filter below calls it a second time
     sample = checkpointed(
         docs.where(draw < max(share_fired, share_silent))
         .select("doc_id", drawn(data, draw).alias("d"))
         .where("d.label is not null")
         .join(known, "doc_id", "left")
-        .select(F.coalesce(F.col("toxic").cast("double"), "d.label").alias("label"), "d.words")
+        .select(
+            F.coalesce(F.col("toxic").cast("double"), "d.label").alias("label"),
+            F.when(F.col("toxic").isNull(), 1.0 if labels is None else GUESSED).otherwise(1.0).alias("weight"),
+            "d.words",
+        )
     )
-    size, base = sample.agg(F.count("*"), F.avg("label")).first()
-    if not size or not base:
+    toxic_share = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    base = sample.agg(toxic_share).first()[0]
+    if not base:
         return ToxicityModel({}, -5.0)
-    toxic_share = F.avg("label")
     chosen = [
         row.word
-        for row in sample.select("label", F.explode("words").alias("word"))
+        for row in sample.select("label", "weight", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(toxic_share.alias("share"), F.sum("label").alias("toxic"))
         .where((F.col("share") / (1 - F.col("share") + 1e-9) >= 3 * base / (1 - base + 1e-9)) & (F.col("toxic") >= 3))
-        .orderBy(F.desc("toxic"), "word")
-        .limit(most_words)
-        .collect()
+        .orderBy("word")
+        .collect()  # no more words than the sample has
     ]
-    known = F.array(*map(F.lit, chosen)) if chosen else F.array().cast("array<string>")
-    rows = sample.groupBy(F.array_sort(F.array_intersect("words", known)).alias("words")).agg(
-        F.sum("label").alias("toxic"), F.count("*").alias("n")
-    )
     place = {w: i for i, w in enumerate(chosen)}
-    features, labels_, repeats = [], [], []
+
+    @pandas_udf("array<int>")
+    def numbers(words: pd.Series) -> pd.Series:
+        return pd.Series([sorted(place[w] for w in found if w in place) for found in words], dtype=object)
+
+    rows = sample.groupBy(numbers("words").alias("words")).agg(toxic_share.alias("toxic"), F.sum("weight").alias("n"))
+    features, shares, repeats = [], [], []
     for row in rows.toLocalIterator():  # no more rows than the sample has
-        features.append([place[w] for w in row.words])
-        labels_.append(row.toxic / row.n)
+        features.append(row.words)
+        shares.append(row.toxic)
         repeats.append(row.n)
-    x = np.zeros((len(features), len(chosen)))
-    for line, found in zip(x, features):
-        line[found] = 1
-    repeats = np.array(repeats, int)
-    weights = logistic(np.repeat(x, repeats, 0), np.repeat(labels_, repeats))
+    weights = logistic(features, np.array(shares), np.array(repeats, float), len(chosen))
     return ToxicityModel({w.encode(): float(x) for w, x in zip(chosen, weights)}, float(weights[-1]))
 
 
