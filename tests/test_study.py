@@ -141,3 +141,25 @@ def test_exports_are_read_once_and_pieces_are_joined(spark, tmp_path, monkeypatc
     ]
     text = "".join(df._jdf.queryExecution().sparkPlan().toString() for df in [*plans, got])
     assert len(re.findall(r"ReadSchema: struct<[^>]*\bline:string", text)) == 1
+
+
+def test_event_responses(spark):
+    """Two segments of one event, a baseline that comes late, an event that only one side has, and missing values."""
+    markers = [("1S", "AAP", 0, "Baseline start", 2), ("1S", "AAP", 9, "Baseline end", 3), ("1S", "AAP", 20, "Picture two start", 4)]
+    markers += [("1S", "AAP", 40, "Picture two start", 6), ("1S", "AAP", 60, "Picture one start", 8)]
+    markers += [("1S", "PUZZLE", 5, "Puzzle 1 start", 1), ("1S", "PUZZLE", 9, "Baseline start", 2)]
+    heart = [("1S", "AAP", 2, 30.0, 70.0, "Baseline"), ("1S", "AAP", 4, 40.0, None, "Picture two"), ("1S", "AAP", 6, 50.0, 80.0, "Picture two")]
+    heart += [("1S", "AAP", 7, 1.0, 1.0, None), ("1S", "PUZZLE", 1, 20.0, 60.0, "Puzzle 1"), ("1S", "PUZZLE", 2, 10.0, None, "Baseline")]
+    skin = [("1S", "AAP", "Picture one", 0.5, 0.1), ("1S", "AAP", "Baseline", 0.4, 0.0)]
+    got = study.event_responses(
+        spark.createDataFrame(skin, "id string, session string, marker_name string, scr_increase double, scr_reactivity double"),
+        spark.createDataFrame(heart, "id string, session string, marker int, rmssd double, meanhr double, marker_name string"),
+        spark.createDataFrame(markers, "id string, session string, time int, marker_name string, marker int"),
+    )
+    assert sorted((tuple(r)[1:] for r in got.collect()), key=lambda r: (r[0], r[2])) == [
+        ("AAP", "Baseline", 1, 0.4, 0.0, 30.0, 0.0, 70.0, 0.0),
+        ("AAP", "Picture two", 2, None, None, 45.0, 15.0, 80.0, 10.0),
+        ("AAP", "Picture one", 3, 0.5, 0.1, None, None, None, None),
+        ("PUZZLE", "Puzzle 1", 1, None, None, 20.0, None, 60.0, None),
+        ("PUZZLE", "Baseline", 2, None, None, 10.0, 0.0, None, None),
+    ]
