@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vagus.functions.spectra import natural_spline, segment_spectrum, spline_eval
 from vagus.operators.events import label_asof, label_exact, resolve_markers
 from vagus.operators.models import mixed_model, ols, hc3_covariance, leverage
 from vagus.operators.series import centered_moving_mean, fill_down, position_index, previous_values, running_sums
@@ -252,22 +251,6 @@ def test_random_intercept_closed_form(spark):
     assert close(fit.sigma2, 2.0, 1e-4) and close(fit.var_groups["id"], 8.0, 1e-4)
 
 
-def test_spline_restores_ramp_and_spectrum_finds_hf_power():
-    x = np.arange(12.0)
-    y = 700 + 5 * x
-    m = natural_spline(x[np.arange(12) != 5], y[np.arange(12) != 5])
-    got = spline_eval(x[np.arange(12) != 5], y[np.arange(12) != 5], m, np.array([5.0]))
-    assert close(float(got[0]), float(y[5]))
-    ibis, t = [], 0.0
-    while t < 300:
-        v = 800 + 40 * math.sin(2 * math.pi * 0.25 * t)
-        ibis.append(v)
-        t += v / 1000
-    lf, hf, pct = segment_spectrum(np.array(ibis))
-    assert abs(hf - 800) / 800 < 0.02 and lf < 1 and pct > 99
-    assert segment_spectrum(np.array([800.0] * 20)) == (None, None, None)
-
-
 def test_negative_change_and_column_selection(spark):
     from vagus.operators.columns import select_columns
 

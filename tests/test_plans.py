@@ -48,7 +48,7 @@ def test_no_python_and_no_single_task_windows(full_plans, data_root, name):
     assert not SINGLE_TASK_WINDOW.search(plan), name
 
 
-def test_python_only_in_per_segment_kernels(full_plans, data_root):
+def test_python_only_in_kernels_on_blocks_and_windows(full_plans, data_root):
     plan = _plan(pulse.hrv_frequency_domain_query(full_plans, os.path.join(data_root, "sf0.001")))
-    assert "FlatMapGroupsInPandas" in plan
-    assert "BatchEvalPython" not in plan
+    assert "ArrowEvalPython" in plan
+    assert "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan

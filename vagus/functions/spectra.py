@@ -1,8 +1,7 @@
-"""Per-segment numerical kernels: natural cubic splines and Welch spectra.
+"""Numerical kernels on arrays: natural cubic splines and windowed spectra.
 
-These run inside grouped pandas functions on one event segment at a time.
-The module is pickled by value, so executors need only NumPy and pandas,
-not this package.
+They run inside pandas functions on many short arrays at once.  The module is
+pickled by value, so executors need only NumPy and pandas, not this package.
 """
 
 from __future__ import annotations
@@ -13,129 +12,60 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-# Spectral analysis: 4 Hz resampling, 30 s windows with 50% overlap.
-RESAMPLE_HZ = 4.0
-WINDOW = 120
-STEP = 60
 LF_BAND = (0.04, 0.15)
 HF_BAND = (0.15, 0.40)
+# Each round at least halves the error of a spline's second derivatives, and carries
+# the influence of a knot one knot further.
+SPLINE_ROUNDS = 60
+ARRAYS_AT_ONCE = 512
 
 
-def natural_spline(x: np.ndarray, y: np.ndarray):
-    """Second derivatives of the natural cubic spline through (x, y).
+def spline_bends(x: pd.Series, y: pd.Series) -> pd.Series:
+    """Second derivatives, at its knots, of the natural cubic spline through each pair of arrays.
 
-    Solves the tridiagonal system with the Thomas algorithm; both end
-    second derivatives are 0.
+    ``x`` must not fall.  The equations of all splines are solved together by
+    Jacobi iteration.  Where two knots lie at the same place, the step between
+    them is ignored.
     """
-    n = len(x)
-    m = np.zeros(n)
-    if n < 3:
-        return m
-    h = np.diff(x)
-    sub = h[:-1].copy()
-    diag = 2.0 * (h[:-1] + h[1:])
-    sup = h[1:].copy()
-    rhs = 6.0 * ((y[2:] - y[1:-1]) / h[1:] - (y[1:-1] - y[:-2]) / h[:-1])
-    k = n - 2
-    for i in range(1, k):
-        w = sub[i] / diag[i - 1]
-        diag[i] -= w * sup[i - 1]
-        rhs[i] -= w * rhs[i - 1]
-    sol = np.zeros(k)
-    sol[-1] = rhs[-1] / diag[-1]
-    for i in range(k - 2, -1, -1):
-        sol[i] = (rhs[i] - sup[i] * sol[i + 1]) / diag[i]
-    m[1:-1] = sol
-    return m
-
-
-def spline_eval(x: np.ndarray, y: np.ndarray, m: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Evaluate the cubic spline with knots (x, y) and second derivatives m."""
-    i = np.clip(np.searchsorted(x, at, side="right") - 1, 0, len(x) - 2)
-    h = x[i + 1] - x[i]
-    a = (x[i + 1] - at) / h
-    b = (at - x[i]) / h
-    return a * y[i] + b * y[i + 1] + ((a**3 - a) * m[i] + (b**3 - b) * m[i + 1]) * h * h / 6.0
-
-
-def correct_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("idx")
-    ibi = pdf["ibi"].to_numpy(dtype=float)
-    bad = pdf["flagged"].to_numpy(dtype=bool) | np.isnan(ibi)
-    pos = pdf["idx"].to_numpy(dtype=float)
-    good = ~bad
-    out = ibi.copy()
-    if good.sum() == 0:
-        out[:] = np.nan
-    elif good.sum() == 1:
-        out[bad] = ibi[good][0]
-    else:
-        gx, gy = pos[good], ibi[good]
-        inner = bad & (pos > gx[0]) & (pos < gx[-1])
-        m = natural_spline(gx, gy)
-        if inner.any():
-            out[inner] = spline_eval(gx, gy, m, pos[inner])
-        out[bad & (pos < gx[0])] = gy[0]
-        out[bad & (pos > gx[-1])] = gy[-1]
-    return pd.DataFrame(
-        {
-            "id": pdf["id"].to_numpy(),
-            "session": pdf["session"].to_numpy(),
-            "marker": pdf["marker"].to_numpy(),
-            "idx": pdf["idx"].to_numpy(),
-            "ibi": out,
-            "corrected": bad,
-        }
-    )
-
-
-def segment_spectrum(ibi_ms: np.ndarray) -> tuple[float | None, float | None, float | None]:
-    """(lf_abs, hf_abs, hf_percent) of one segment's intervals, in ms^2.
-
-    Intervals are placed at their beat times (running sums), resampled at
-    4 Hz by natural cubic spline, cut into 120-sample windows every 60
-    samples, demeaned, Hann-tapered and averaged as one-sided power spectral
-    densities; band powers integrate the density.
+    out: list[np.ndarray] = []
+    for start in range(0, len(x), ARRAYS_AT_ONCE):
+        xs, ys = (s.iloc[start : start + ARRAYS_AT_ONCE].tolist() for s in (x, y))
+        ends = np.cumsum([len(a) for a in xs])
+        at, value = np.concatenate(xs).astype(float), np.concatenate(ys).astype(float)
+        width = np.diff(at)
+        slope = np.divide(np.diff(value), width, out=np.zeros_like(width), where=width > 0)
+        inner = np.ones(len(at), bool)
+        inner[ends - 1] = inner[np.append(0, ends[:-1])] = False  # the second derivative is 0 at both ends
+        knot = np.flatnonzero(inner)
+        before, after = width[knot - 1], width[knot]
+        scale = np.maximum(2 * (before + after), 1e-300)
+        wanted, before, after = 6 * (slope[knot] - slope[knot - 1]) / scale, before / scale, after / scale
+        bend = np.zeros(len(at))
+        for _ in range(SPLINE_ROUNDS):
+            bend[knot] = wanted - before * bend[knot - 1] - after * bend[knot + 1]
+        out.extend(np.split(bend, ends[:-1]))
+    return pd.Series(out, dtype=object)
+
+
+def band_powers(windows: pd.Series, hz: float) -> pd.DataFrame:
+    """Power of equally long windows of samples in the low and the high band, and in all up to the latter.
+
+    Windows lose their mean and get a Hann taper; band powers integrate the
+    one-sided power spectral density.
     """
-    ibi_ms = ibi_ms[~np.isnan(ibi_ms)]
-    if len(ibi_ms) < 2:
-        return None, None, None
-    t = np.cumsum(ibi_ms) / 1000.0
-    grid = t[0] + np.arange(int(np.floor((t[-1] - t[0]) * RESAMPLE_HZ)) + 1) / RESAMPLE_HZ
-    if len(grid) < WINDOW:
-        return None, None, None
-    series = spline_eval(t, ibi_ms, natural_spline(t, ibi_ms), grid)
-    taper = np.hanning(WINDOW)
-    scale = RESAMPLE_HZ * np.sum(taper**2)
-    spectra = []
-    for start in range(0, len(series) - WINDOW + 1, STEP):
-        w = series[start : start + WINDOW]
-        x = (w - w.mean()) * taper
-        p = np.abs(np.fft.rfft(x)) ** 2 / scale
-        p[1:-1] *= 2.0
-        spectra.append(p)
-    psd = np.mean(spectra, axis=0)
-    freqs = np.fft.rfftfreq(WINDOW, d=1.0 / RESAMPLE_HZ)
-    df = freqs[1] - freqs[0]
-    lf = float(psd[(freqs >= LF_BAND[0]) & (freqs < LF_BAND[1])].sum() * df)
-    hf = float(psd[(freqs >= HF_BAND[0]) & (freqs <= HF_BAND[1])].sum() * df)
-    total = float(psd[freqs <= HF_BAND[1]].sum() * df)
-    return lf, hf, (100.0 * hf / total if total > 1e-12 else None)
-
-
-def spectrum_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("idx")
-    lf, hf, pct = segment_spectrum(pdf["ibi"].to_numpy(dtype=float))
-    return pd.DataFrame(
-        {
-            "id": [pdf["id"].iloc[0]],
-            "session": [pdf["session"].iloc[0]],
-            "marker": [pdf["marker"].iloc[0]],
-            "lf_abs": [lf],
-            "hf_abs": [hf],
-            "hf_percent": [pct],
-        }
-    )
+    if not len(windows):
+        return pd.DataFrame({"lf": [], "hf": [], "total": []}, dtype=float)
+    samples = np.stack(windows.tolist())
+    taper = np.hanning(samples.shape[1])
+    density = np.abs(np.fft.rfft((samples - samples.mean(1, keepdims=True)) * taper)) ** 2 / (hz * np.sum(taper**2))
+    density[:, 1:-1] *= 2
+    power = density * hz / samples.shape[1]
+    at = np.fft.rfftfreq(samples.shape[1], 1 / hz)
+    return pd.DataFrame({
+        "lf": power[:, (at >= LF_BAND[0]) & (at < LF_BAND[1])].sum(1),
+        "hf": power[:, (at >= HF_BAND[0]) & (at <= HF_BAND[1])].sum(1),
+        "total": power[:, at <= HF_BAND[1]].sum(1),
+    })
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

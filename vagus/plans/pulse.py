@@ -6,18 +6,30 @@ peaks into inter-beat intervals, cut them into event segments, flag
 artefacts with the Berntson criterion, replace them by natural cubic spline
 interpolation, and compute time- and frequency-domain HRV per segment.
 
-Everything up to the segments is built-in Spark; only the spline and the
-spectra, which need a per-segment linear solve or FFT, run as grouped
-pandas functions on one segment at a time.
+All of it is built-in Spark but for two kernels: the linear equations of the
+splines, which are solved in blocks of beats, and the Fourier transform of each
+30-second window.  So a segment may be as long as it likes.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from vagus.functions.spectra import correct_segment, spectrum_segment
-from vagus.operators.series import DEFAULT_BLOCK_ROWS, attach, block_of, centered_moving_mean, position_index, previous_values
+from pyspark.sql.functions import pandas_udf
+
+from vagus.functions.spectra import band_powers
+from vagus.operators.series import (
+    DEFAULT_BLOCK_ROWS,
+    attach,
+    block_of,
+    centered_moving_mean,
+    fill_down,
+    position_index,
+    previous_values,
+    running_sums,
+)
+from vagus.operators.splines import BLOCK_KNOTS, spline_pieces, spline_value
 from vagus.plans.beats import (
     SEGMENT,
     beat_series,
@@ -41,6 +53,12 @@ REC = ["id", "session"]
 MED_FACTOR = 3.32
 MAD_FACTOR = 2.9
 
+# Spectra: 4 Hz resampling, windows of 30 s that overlap by half.
+RESAMPLE_HZ = 4
+WINDOW = 120
+STEP = 60
+
+
 def pulse_drift_trend(sig: DataFrame, k: int = 256) -> DataFrame:
     """Raw value, centred moving-mean trend and drift-corrected value per sample."""
     t = centered_moving_mean(sig, "value", REC, "idx", k, "trend")
@@ -106,22 +124,57 @@ def ibi_artifact_flags(seg: DataFrame) -> DataFrame:
     )
 
 
-CORRECTED_SCHEMA = "id string, session string, marker int, idx long, ibi double, corrected boolean"
-
-
-def ibi_artifact_correction(flags: DataFrame) -> DataFrame:
-    """Replace flagged or missing intervals by natural cubic spline over beat position."""
-    cols = flags.select(*SEGMENT, "idx", "ibi", "flagged")
-    return cols.groupBy(*SEGMENT).applyInPandas(correct_segment, CORRECTED_SCHEMA)
+def ibi_artifact_correction(flags: DataFrame, block_knots: int = BLOCK_KNOTS) -> DataFrame:
+    """Replace flagged or missing intervals by natural cubic spline over beat position.
 
-
-FREQUENCY_SCHEMA = "id string, session string, marker int, lf_abs double, hf_abs double, hf_percent double"
-
-
-def hrv_frequency_domain(segments: DataFrame) -> DataFrame:
-    """Low- and high-frequency power per segment from averaged windowed spectra."""
-    cols = segments.select(*SEGMENT, "idx", "ibi")
-    return cols.groupBy(*SEGMENT).applyInPandas(spectrum_segment, FREQUENCY_SCHEMA)
+    The spline goes through the good beats of a segment.  Bad beats before the
+    first or after the last good one take its interval.
+    """
+    bad = F.col("flagged") | F.col("ibi").isNull() | F.isnan("ibi")
+    beats = materialize(flags.select(*SEGMENT, "idx", "ibi", bad.alias("corrected"), "_blk"), "flagged")
+    good = beats.where(~F.col("corrected"))
+    pieces = spline_pieces(good, SEGMENT, "idx", "ibi", "_blk", block_knots).withColumn("_at", F.col("piece.x0").cast("long"))
+    first = good.groupBy(*SEGMENT).agg(F.min_by("ibi", "idx").alias("_first"))
+    joined = attach(beats.withColumn("_at", F.col("idx")), pieces, [*SEGMENT, "_at"])
+    filled = attach(fill_down(joined, "piece", SEGMENT, ["idx"], "_blk"), first, SEGMENT)
+    value = F.when(~F.col("corrected"), F.col("ibi")).when(F.col("piece").isNull(), F.col("_first"))
+    return filled.select(*SEGMENT, "idx", value.otherwise(spline_value("piece", F.col("idx"))).alias("ibi"), "corrected")
+
+
+def resampled_intervals(segments: DataFrame, hz: int = RESAMPLE_HZ, block_knots: int = BLOCK_KNOTS) -> DataFrame:
+    """Intervals at even times by natural cubic spline: ``sample`` (from 0) and ``value`` per segment.
+
+    An interval lies at the time of its beat, the running sum of intervals.
+    Samples reach from the first beat to the last.
+    """
+    present = segments.where(F.col("ibi").isNotNull() & ~F.isnan("ibi"))
+    timed = running_sums(present, SEGMENT, ["idx"], "_blk", {"_ms": F.col("ibi")})
+    timed = materialize(timed.select(*SEGMENT, (F.col("_ms") / 1000).alias("_t"), "ibi", "_blk"), "beat-times")
+    start = timed.groupBy(*SEGMENT).agg(F.min("_t").alias("_start"))
+    pieces = attach(spline_pieces(timed, SEGMENT, "_t", "ibi", "_blk", block_knots), start, SEGMENT)
+    low, high = ((F.col(f"piece.{x}") - F.col("_start")) * hz for x in ("x0", "x1"))
+    last = F.coalesce(F.ceil(high) - 1, F.floor(low))
+    samples = pieces.where(F.ceil(low) <= last).withColumn("sample", F.explode(F.sequence(F.ceil(low), last)))
+    return samples.select(*SEGMENT, "sample", spline_value("piece", F.col("_start") + F.col("sample") / hz).alias("value"))
+
+
+def hrv_frequency_domain(segments: DataFrame, block_knots: int = BLOCK_KNOTS) -> DataFrame:
+    """Low- and high-frequency power per segment: the mean over its windows of resampled intervals."""
+
+    @pandas_udf("lf double, hf double, total double")
+    def powers(windows: pd.Series) -> pd.DataFrame:
+        return band_powers(windows, RESAMPLE_HZ)
+
+    number = F.floor(F.col("sample") / STEP)
+    reach = F.array(*[number - k for k in range(WINDOW // STEP)])
+    dealt = resampled_intervals(segments, block_knots=block_knots).withColumn("window", F.explode(reach)).where("window >= 0")
+    windows = dealt.groupBy(*SEGMENT, "window").agg(F.array_sort(F.collect_list(F.struct("sample", "value"))).alias("_w"))
+    found = windows.where(F.size("_w") == WINDOW).select(*SEGMENT, powers(F.col("_w.value")).alias("_p"))
+    means = found.groupBy(*SEGMENT).agg(*[F.avg(f"_p.{c}").alias(c) for c in ("lf", "hf", "total")])
+    share = F.when(F.col("total") > 1e-12, 100 * F.col("hf") / F.col("total"))
+    return attach(segments.select(*SEGMENT).distinct(), means, SEGMENT).select(
+        *SEGMENT, F.col("lf").alias("lf_abs"), F.col("hf").alias("hf_abs"), share.alias("hf_percent")
+    )
 
 
 def hrv_from_raw_pulse(sig: DataFrame, markers: DataFrame, n: int = 30, threshold: float = 0.0) -> DataFrame:
