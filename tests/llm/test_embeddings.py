@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from vagus.llm import embeddings
 from vagus.llm.embeddings import vector_groups
 
 
-def test_groups_equal_all_pairs(spark, monkeypatch):
-    """Drawn vectors around a few centres, with copies, scaled copies and unusable ones."""
+@pytest.mark.parametrize("copy_cost", [0, 512])
+def test_groups_equal_all_pairs(spark, monkeypatch, copy_cost):
+    """Drawn vectors around a few centres, with copies, scaled copies and unusable ones; in many bands and in one."""
+    monkeypatch.setattr(embeddings, "COPY_COST", copy_cost)
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 40)
     rng = np.random.default_rng(2)
     rows = []
@@ -40,5 +43,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
         assert got[node].kept == (node == expected[1])
 
 
+def test_missing_and_repeated_ids(spark):
+    """Large ids keep their value beside a missing one; a repeated row links with its copy."""
+    one, other = [1.0, 0.0], [0.0, 1.0]
+    rows = [(2**53 + 3, one, 1), (2**53 + 1, [2.0, 0.1], 1), (None, [3.0, 0.0], 1), (5, one, 2), (5, one, 2), (None, other, 2)]
+    got = vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in got), key=str) == sorted([
+        (2**53 + 3, 2, 2**53 + 1, False), (2**53 + 1, 2, 2**53 + 1, True), (None, 2, 2**53 + 1, False),
+        (5, 1, 5, True), (5, 1, 5, True), (None, 0, None, True),
+    ], key=str)
+
+
 def test_empty_table(spark):
     assert vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

@@ -22,6 +22,7 @@ from vagus.llm.blocks import block_starts, checkpointed, components, in_blocks,
 BLOCK_ROWS = 2048
 ROWS_AT_ONCE = 256
 MISSED = 1e-5
+COPY_COST = 512  # comparisons that take as long as moving one more copy of a vector
 
 
 def rotation(size: int, number: int) -> np.ndarray:
@@ -33,18 +34,26 @@ def rotation(size: int, number: int) -> np.ndarray:
 def band_plan(threshold: float, crowd: int) -> tuple[int, int]:
     """Bits per band and number of bands for groups of up to ``crowd`` vectors.
 
-    Longer bands keep the number of vectors with equal bands bounded as groups
-    grow.  There are enough of them that a pair at the threshold shares none with
-    a probability below MISSED; closer pairs are missed more rarely still.
+    Longer bands leave fewer vectors to compare, but more of them are needed, and
+    each takes a copy of every vector.  The plan with the least work is taken.  With
+    it, a pair at the threshold shares no band with a probability below MISSED;
+    closer pairs are missed more rarely still.  Small groups need no bits: one band
+    holds them whole, and nothing is missed.
     """
     agree = 1 - math.acos(threshold) / math.pi
-    bits = min(30, max(2, round(math.log2(max(1, crowd) / 64))))
-    return bits, math.ceil(math.log(MISSED) / math.log1p(-(agree**bits)))
+
+    def count(bits: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log1p(-(agree**bits))) if bits else 1
+
+    bits = min(range(31), key=lambda b: count(b) * (COPY_COST + crowd / 2**b))
+    return bits, count(bits)
 
 
 def bands(vectors: np.ndarray, bits: int, count: int) -> np.ndarray:
     """The signs after random rotations, ``bits`` at a time, as ``count`` integers for each vector."""
     size = vectors.shape[1]
+    if not bits:
+        return np.zeros((len(vectors), count), np.int64)
     turns = -(-bits * count // size)
     signs = np.hstack([vectors @ rotation(size, 1 + t) > 0 for t in range(turns)])[:, : bits * count]
     return signs.reshape(len(vectors), count, bits) @ (1 << np.arange(bits))
@@ -80,7 +89,9 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     smallest id reachable over links) and ``kept`` (whether that is its own).
     Vectors without a label, and those that are null, empty, zero or hold null or
     non-finite components, link with nothing; neither do vectors of different
-    length.  Equal vectors are compared once and counted as often as they occur.
+    length.  Equal vectors are compared once and counted as often as they occur, so
+    a repeated row links with its copies.  A vector without an id is linked like any
+    other, but its id comes last; ``component_id`` is null if no member has one.
     """
     usable = F.col("label").isNotNull() & F.col("embedding").isNotNull()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -88,25 +99,26 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     good = vectors.where(usable).select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     distinct = checkpointed(
         good.groupBy("label", "embedding")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("times"))
-        .withColumn("size", F.size("embedding"))
+        .agg(F.min("vec_id").alias("least"), F.count("*").alias("times"))
+        .withColumns({"size": F.size("embedding"), "node": F.monotonically_increasing_id()})
     )
     crowd = distinct.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
     bits, count = band_plan(threshold, crowd)
 
     @pandas_udf("array<int>")
     def banded(values: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(values), dtype=object)
+        out: list[np.ndarray | None] = [None] * len(values)
         lengths = values.map(len)
         for size in lengths.unique():
             rows = np.flatnonzero(lengths == size)
             found = bands(np.stack(values.iloc[rows].tolist()), bits, count).astype(np.int32)
             for row, line in zip(rows, found):
                 out[row] = line
-        return out
+        return pd.Series(out, dtype=object)
 
     keys = ["label", "size", "band", "value"]
-    spread = distinct.withColumn("bands", banded("embedding")).select("*", F.posexplode("bands").alias("band", "value"))
+    signed = checkpointed(distinct.drop("least").withColumn("bands", banded("embedding")))
+    spread = signed.select("*", F.posexplode("bands").alias("band", "value"))
 
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_blocks(frames, keys):
@@ -144,10 +156,12 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     links = checkpointed(in_blocks(spread, keys, "node", BLOCK_ROWS).mapInPandas(link, "a long, b long, n long"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("linked"))
+    rooted = distinct.join(components(links.select("a", "b")), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = (
-        distinct.join(counts, "node", "left")
-        .join(components(links.select("a", "b")), "node", "left")
-        .select("label", "embedding", (F.coalesce("linked", F.lit(0)) + F.col("times") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
+        rooted.join(counts, "node", "left")
+        .join(smallest, "root")
+        .select("label", "embedding", (F.coalesce("linked", F.lit(0)) + F.col("times") - 1).alias("n_links"), "component_id")
     )
     alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return (
