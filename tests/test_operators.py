@@ -179,6 +179,7 @@ def test_clean_markers_clock_factor_and_ordinal_gaps(spark):
     assert ("001S", 2) not in got
     assert got[("002S", 1)].time == 10 and got[("002S", 1)].marker_name == "C start"
     assert got[("001S", 1)].session == "PUZZLE"
+    assert {r.id for r in clean_markers(sheets, lengths, excluded=["001S"]).collect()} == {"002S"}
 
 
 def test_participant_ids(spark):

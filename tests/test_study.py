@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vagus.plans import exports, pulse, scr, study
+from vagus.operators.models import fit_stats_row, mixed_model
+from vagus.plans import analysis, exports, models, pulse, scr, study
 from vagus.sources.tables import SCHEMAS
 
 LABELLED = "id string, session string, marker int, marker_name string, idx long, time double, value double, _blk long"
@@ -163,3 +164,84 @@ def test_event_responses(spark):
         ("PUZZLE", "Puzzle 1", 1, None, None, 20.0, None, 60.0, None),
         ("PUZZLE", "Baseline", 2, None, None, 10.0, 0.0, None, None),
     ]
+
+
+# Made-up samples per (session, ordinal, event): a repeated event, ties, an event without changes, and a late baseline.
+EVENTS = {
+    ("AAP", 1, "Baseline"): [1, 2, 2], ("AAP", 2, "Picture two"): [0, 3], ("AAP", 3, "Picture three"): [9, 11],
+    ("AAP", 4, "Picture one"): [0, 4], ("AAP", 5, "Picture five"): [1], ("AAP", 7, "Picture two"): [0, 1],
+    ("PUZZLE", 1, "Puzzle 1"): [0, 6], ("PUZZLE", 2, "Baseline"): [2, None, 3, 5], ("PUZZLE", 3, "Puzzle 2"): [5, 1],
+}
+
+
+def test_skin_conductance_of_events(spark):
+    rows = [
+        ("1S", session, marker, name, 10 * marker + i, 0.0, None if v is None else float(v), 0)
+        for (session, marker, name), values in EVENTS.items()
+        for i, v in enumerate(values)
+    ]
+    events = scr.scr_events(spark.createDataFrame(rows, LABELLED))
+    reactivity = scr.scr_reactivity(events)
+    got = {(r.session, r.marker_name): (r.scr_increase, r.scr_reactivity, r.order_scr_increase) for r in reactivity.collect()}
+    assert got == {
+        ("AAP", "Picture one"): (4.0, 3.5, 1), ("AAP", "Picture two"): (2.0, 1.5, 2), ("AAP", "Picture three"): (2.0, 1.5, 3),
+        ("AAP", "Baseline"): (0.5, 0.0, 4), ("AAP", "Picture five"): (None, None, 5),
+        ("PUZZLE", "Puzzle 1"): (6.0, None, 1), ("PUZZLE", "Baseline"): (2.0, 0.0, 2), ("PUZZLE", "Puzzle 2"): (0.0, -2.0, 3),
+    }
+    scores = [v for v, *_ in got.values() if v is not None]
+    for r in reactivity.collect():
+        want = None if r.scr_increase is None else (r.scr_increase - np.mean(scores)) / np.std(scores, ddof=1)
+        assert r.scr_increase_std == pytest.approx(want)
+    largest = scr.scr_largest(reactivity)
+    assert {tuple(r)[1:] for r in largest.collect()} == {("AAP", "Picture one"), ("PUZZLE", "Puzzle 1")}
+    assert {tuple(r)[1:] for r in scr.scr_largest_counts(largest).collect()} == {("AAP", "Picture one", 1), ("PUZZLE", "Puzzle 1", 1)}
+    categories = {r.aggregated_marker: tuple(r)[3:] for r in scr.scr_by_category(events).collect()}
+    third, half = math.sqrt(1 / 3), math.sqrt(1 / 2)
+    want = {
+        "aap_baseline": (0.5, 0.0, -2 * third), "aap_dyadic": (2.0, 1.5, third), "aap_single": (2.0, 1.5, third),
+        "puzzle_baseline": (2.0, 0.0, -half), "puzzle_task": (3.0, 1.0, half),
+    }
+    assert categories.keys() == want.keys() and all(categories[k] == pytest.approx(v) for k, v in want.items())
+
+
+def test_rows_of_one_participant_stay_apart(spark):
+    """The codes 7 and 007 are the same person with equal values, but two rows."""
+    people = [(code, 0.0, 12.0, *[1.0] * 10) for code in ("7", "007", "007")]
+    covariates = analysis.participants_clean(spark.createDataFrame(people, SCHEMAS["participants"]))
+    segments = [("007S", "AAP", 1, 30.0, None), ("007S", "AAP", 2, None, None), ("1S", "AAP", 1, 1.0, 1.0)]
+    tidy = analysis.analysis_tidy(covariates, spark.createDataFrame(segments, "id string, session string, marker int, rmssd double, meanhr double"))
+    assert [(r.id, r.task, r.trial, r.rmssd, r.meanhr) for r in tidy.collect()] == [("007S", "AAP", 1, 30.0, None)] * 2
+
+
+def test_trend_lines(spark):
+    """A perfect line, and a scattered one with the band worked out by NumPy."""
+    rng = np.random.default_rng(5)
+    x = np.arange(10.0)
+    y = 3 * x + rng.normal(size=10)
+    rows = [("t", float(a), float(0.1 + 0.7 * a), float(b)) for a, b in zip(x, y)]
+    lines = analysis.task_trend_lines(spark.createDataFrame(rows, "task string, trauma_sum double, avg_rmssd double, avg_hr double"), 4)
+    got = {(r.metric, r.k): r for r in lines.collect()}
+    slope, intercept = np.polyfit(x, y, 1)
+    spread = math.sqrt(((y - slope * x - intercept) ** 2).sum() / 8)
+    for k, at in enumerate((0.0, 3.0, 6.0, 9.0)):
+        perfect, r = got["avg_rmssd", k], got["avg_hr", k]
+        assert (perfect.lower, perfect.fit, perfect.upper) == pytest.approx((0.1 + 0.7 * at,) * 3, abs=1e-6)
+        half = 2.306004135 * spread * math.sqrt(0.1 + (at - 4.5) ** 2 / 82.5)
+        assert (r.x, r.fit, r.upper - r.fit, r.fit - r.lower) == pytest.approx((at, intercept + slope * at, half, half))
+
+
+def test_fit_statistics_and_model_table(spark, data_root):
+    """Three pairs whose variances are known in closed form; and a table that repeats the models' own rows."""
+    rows = [("g1", 1.0), ("g1", 3.0), ("g2", 4.0), ("g2", 6.0), ("g3", 7.0), ("g3", 9.0)]
+    fit = mixed_model(spark.createDataFrame(rows, "id string, y double"), F.col("y"), {"intercept": F.lit(1.0)}, "id")
+    stats = fit_stats_row("m", fit, "id", None)
+    assert (stats["n_obs"], stats["n_id"], stats["n_trial"]) == (6, 3, None)
+    values = [stats[c] for c in ("var_fixed", "var_random", "var_residual", "icc", "r2_marginal", "r2_conditional")]
+    assert values == pytest.approx([0, 8, 2, 0.8, 0, 0.8], abs=1e-3)
+    folder = os.path.join(data_root, "sf0.01")
+    table = {(r.section, r.term, r.statistic): r for r in models.model_table_query(spark, folder).collect()}
+    own = models.rmssd_task_trauma_crossed_query(spark, folder).collect()
+    assert len(own) > 4
+    for r in own:
+        section = "random" if r.se is None and r.estimate is not None else "fixed"
+        assert table[section, r.term, "estimate"]["rmssd_task_trauma"] == pytest.approx(r.estimate, rel=1e-5)

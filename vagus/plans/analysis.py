@@ -63,11 +63,15 @@ def analysis_long(covariates: DataFrame, profile_rows: DataFrame) -> DataFrame:
     return long.select(*COVARIATES, "measure", "task", "trial", "value")
 
 
-def analysis_tidy(long: DataFrame) -> DataFrame:
-    """One row per participant row, task and trial with rmssd and meanhr."""
-    return long.groupBy(*COVARIATES, "task", "trial").agg(
-        *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in MEASURES]
+def analysis_tidy(covariates: DataFrame, profile_rows: DataFrame) -> DataFrame:
+    """One row per participant row, task and trial with rmssd and meanhr, if there is either.
+
+    Participant rows with equal values stay apart.
+    """
+    trials = profile_rows.where(F.coalesce(*MEASURES).isNotNull()).select(
+        "id", F.col("session").alias("task"), F.col("marker").cast("int").alias("trial"), *MEASURES
     )
+    return covariates.join(trials, ["id"]).select(*COVARIATES, "task", "trial", *MEASURES)
 
 
 def analysis_baseline(tidy: DataFrame, task: str = BASELINE_TASK, trial: int = BASELINE_TRIAL) -> DataFrame:
@@ -123,7 +127,8 @@ def task_trend_lines(means: DataFrame, points: int = 80) -> DataFrame:
     grid = g.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     grid = grid.withColumn("x", x)
-    s = F.sqrt((F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2))
+    rest = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))  # rounding can take it below 0
+    s = F.sqrt(rest / (F.col("n") - 2))
     tval = tq[F.col("n") - 2] if tq is not None else F.lit(None).cast("double")
     fit = F.col("intercept") + F.col("slope") * F.col("x")
     half = tval * s * F.sqrt(1.0 / F.col("n") + (F.col("x") - F.col("mx")) ** 2 / F.col("sxx"))
@@ -245,7 +250,7 @@ def long_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tidy_of(spark: SparkSession, root: str) -> DataFrame:
-    return analysis_tidy(long_of(spark, root))
+    return materialize(analysis_tidy(covariates_of(spark, root), second_pass(summary_of(spark, root))), "tidy")
 
 
 def baseline_of(spark: SparkSession, root: str) -> DataFrame:

@@ -606,11 +606,9 @@ analysis_long AS (
   FROM covariates c JOIN hrv_cells h USING (id)
 ),
 analysis_tidy AS (
-  SELECT id, sex, age, trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, FAC1_6, FAC2_6, FAC3_6, task, trial,
-         max(value) FILTER (WHERE measure = 'rmssd') AS rmssd,
-         max(value) FILTER (WHERE measure = 'meanhr') AS meanhr
-  FROM analysis_long
-  GROUP BY id, sex, age, trauma_sum, minRT, meanRT, Alert, Ori, Exec, Incong_acc, FAC1_6, FAC2_6, FAC3_6, task, trial
+  SELECT c.*, s.session AS task, s.marker AS trial, s.rmssd, s.meanhr
+  FROM covariates c JOIN second_pass s USING (id)
+  WHERE s.rmssd IS NOT NULL OR s.meanhr IS NOT NULL
 ),
 analysis_baseline AS (SELECT * FROM analysis_tidy WHERE task = 'AAP' AND trial = 1)"""
 

@@ -264,7 +264,7 @@ def scr_labelled_samples_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scr_rise_and_fall_query(spark: SparkSession, root: str) -> DataFrame:
-    return scr_rise_and_fall(_labelled(spark, root)).drop("marker_name")
+    return scr_rise_and_fall(_labelled(spark, root))
 
 
 def scr_response_peaks_query(spark: SparkSession, root: str) -> DataFrame:
