@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vagus.plans import exports, hrv, markers, scr
+from vagus.session import materialize, temporary_stages
 from vagus.sources.tables import read_table
 from vagus.streaming import incremental
 
@@ -74,7 +75,7 @@ def test_scr_upsert_equals_reactivity(spark, data_root):
 
 
 def test_only_touched_keys_are_recomputed_and_emptied_ones_go(spark, tmp_path):
-    """All keys share one bucket, so a batch overwrites rows of keys that it doesn't hold."""
+    """All keys share one bucket; a batch still leaves the stored rows of others as they are, and may be replayed."""
     store = incremental.BucketedStore(spark, str(tmp_path), ["id"], buckets=1)
     schema = "id string, v long"
     seen = []
@@ -86,7 +87,27 @@ def test_only_touched_keys_are_recomputed_and_emptied_ones_go(spark, tmp_path):
         store.replace(held.groupBy("id").agg(F.sum("v").alias("v")).where("v > 0"), touched)
         return {tuple(r) for r in store.published(schema).collect()}
 
+    def files():
+        return {(str(p), p.stat().st_mtime_ns) for p in tmp_path.glob("product/_batch=*/*.parquet")}
+
     assert batch([("a", 1), ("b", 2)], 0) == {("a", 1), ("b", 2)}
+    before = files()
     assert batch([("a", 4)], 1) == {("a", 5), ("b", 2)}
     assert batch([("b", -2)], 2) == {("a", 5)}
-    assert seen == [{"a", "b"}, {"a"}, {"b"}]
+    assert before and before < files()
+    assert batch([("a", 4)], 1) == {("a", 5)}
+    assert batch([("b", 7)], 3) == {("a", 5), ("b", 7)}
+    assert seen == [{"a", "b"}, {"a"}, {"b"}, {"a"}, {"b"}]
+
+
+def test_no_stage_is_left_behind(spark, root):
+    """Neither batches nor a failed block leave the tables they staged."""
+    folder = spark.conf.get("spark.checkpoint.dir")
+    stages = lambda: {n for n in (os.listdir(folder) if os.path.isdir(folder) else []) if not n.startswith("vagus-stream-")}
+    before = stages()
+    sheets, clocks = (os.path.join(root, f"{name}*.parquet") for name in ("marker_sheets", "clock_lengths"))
+    assert incremental.marker_table_upsert(spark, sheets, clocks, incremental.work_folder(spark, "left-test")).count() > 0
+    with pytest.raises(ValueError), temporary_stages(spark):
+        assert materialize(spark.range(3)).count() == 3 and stages() > before
+        raise ValueError
+    assert stages() == before

@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from vagus.plans import beats, exports, hrv, markers, pulse, scr
+from vagus.session import temporary_stages
 from vagus.sources.files import pack_series, write_per_key, write_table
 from vagus.sources.tables import read_table
 
@@ -69,7 +70,8 @@ def main(argv: list[str]) -> None:
     from vagus.session import local_session
 
     spark = SparkSession.getActiveSession() or local_session()
-    write_products(spark, argv[1], argv[2])
+    with temporary_stages(spark):
+        write_products(spark, argv[1], argv[2])
 
 
 if __name__ == "__main__":

@@ -9,8 +9,10 @@ its key (a recording, a participant), so a batch is handled by
 2. finding its keys and the buckets they fall in,
 3. recomputing the product for these keys alone, from all rows staged so
    far, and
-4. overwriting exactly those bucket partitions of the stored product
-   (dynamic partition overwrite) with the new rows and those of other keys.
+4. adding the result to the stored changes, together with a mark for each of
+   the keys; nothing stored before is rewritten.
+
+A reader takes the rows of each key from the last change that has a mark for it.
 
 Progress is checkpointed by the streaming engine; a restart resumes from
 the last committed batch.  After all rows are processed, the stored product
@@ -36,6 +38,7 @@ from vagus.plans.beats import segment_metrics
 from vagus.plans.hrv import CORRECTED_FILE_PATTERN, SEGMENT, filtered_segments, marker_names, segment_keys_by_file
 from vagus.plans.markers import clean_markers
 from vagus.plans.scr import scr_downsampled, scr_events, scr_labelled_samples, scr_reactivity
+from vagus.session import temporary_stages
 from vagus.sources.tables import SCHEMAS
 
 BUCKETS = 64
@@ -56,14 +59,15 @@ class Source:
 
 @dataclass
 class Touched:
-    """The keys of a batch, and the buckets they fall in."""
+    """The keys of a batch, the buckets they fall in, and the name of the batch."""
 
     keys: DataFrame
     buckets: list[int]
+    batch: str
 
 
 class BucketedStore:
-    """Staged inputs and one product table, both partitioned by key bucket."""
+    """Staged inputs, partitioned by key bucket, and the changes of one product table."""
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = BUCKETS):
         self.spark, self.root, self.key, self.buckets = spark, root, list(key), buckets
@@ -82,7 +86,7 @@ class BucketedStore:
         )
         batch = self.spark.read.parquet(self.staging_path(name)).where(F.col("_epoch") == epoch)
         buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
-        return Touched(batch.select(*self.key).distinct(), buckets)
+        return Touched(batch.select(*self.key).distinct(), buckets, f"{name}-{epoch}")
 
     def staged(self, name: str, schema: str, touched: Touched) -> DataFrame:
         try:
@@ -93,35 +97,37 @@ class BucketedStore:
         names = [part.strip().split(" ")[0] for part in schema.split(",")]
         return rows.select(*names)
 
+    def changes(self, schema: str) -> DataFrame | None:
+        """All stored rows and marks (``_live`` is false), or None before any batch."""
+        try:
+            return self.spark.read.schema(f"{schema}, _live boolean, _version long, _batch string").parquet(self.product_path)
+        except AnalysisException:
+            return None
+
     def replace(self, product: DataFrame, touched: Touched) -> None:
         """Store the product of the touched keys in place of what they had.
 
-        Each touched bucket also gets a row that isn't live, so that a bucket whose
-        product is now empty is overwritten too.
+        Only these rows are written.  A replayed batch overwrites its own earlier rows.
         """
-        out = product.withColumn("_bucket", bucket_of(self.key, self.buckets)).withColumn("_live", F.lit(True))
-        marks = self.spark.createDataFrame([(b, False) for b in touched.buckets], "_bucket int, _live boolean")
-        out = out.unionByName(marks, allowMissingColumns=True)
-        try:
-            stored = self.spark.read.schema(out.schema).parquet(self.product_path)
-        except AnalysisException:
-            pass
-        else:
-            stored = stored.where(F.col("_bucket").isin(touched.buckets) & F.col("_live"))
-            out = out.unionByName(stored.join(touched.keys, self.key, "left_anti"))
+        before = self.changes("_bucket int")
+        version = 1 + ((before.agg(F.max("_version")).first()[0] or 0) if before is not None else 0)
+        rows = product.withColumn("_live", F.lit(True))
+        rows = rows.unionByName(touched.keys.withColumn("_live", F.lit(False)), allowMissingColumns=True)
         (
-            out.write.mode("overwrite")
+            rows.withColumns({"_version": F.lit(version).cast("long"), "_batch": F.lit(touched.batch)})
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
+            .partitionBy("_batch")
             .parquet(self.product_path)
         )
 
     def published(self, schema: str) -> DataFrame:
         """The stored product with its declared columns (empty before any batch)."""
-        try:
-            return self.spark.read.schema(schema + ", _live boolean, _bucket int").parquet(self.product_path).where("_live").drop("_live", "_bucket")
-        except AnalysisException:
+        changes = self.changes(schema)
+        if changes is None:
             return self.spark.createDataFrame([], schema)
+        last = changes.where("not _live").groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        return changes.where("_live").join(last, [*self.key, "_version"], "left_semi").drop("_live", "_version", "_batch")
 
 
 def run(
@@ -137,7 +143,8 @@ def run(
         def handle(batch: DataFrame, epoch: int, src: Source = src) -> None:
             touched = store.stage(src.name, src.keyed(batch), epoch)
             if touched.buckets:
-                store.replace(recompute(touched), touched)
+                with temporary_stages(spark):
+                    store.replace(recompute(touched), touched)
 
         stream = (
             spark.readStream.schema(SCHEMAS[src.name])
