@@ -16,6 +16,7 @@ from vagus.llm.pieces import encoded_documents
 from vagus.llm.simhash import without_near_duplicates
 from vagus.llm.suffixes import without_repeats
 from vagus.llm.toxicity import without_toxic
+from vagus.session import remove_stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; stages are written below ``spark.checkpoint.dir``."""
+    """Apply all stages to the documents; stages are written below ``spark.checkpoint.dir``, and each goes after the next."""
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for number, (_, stage) in enumerate(STAGES[:-1]):
         path = f"{folder}/corpus-{uuid.uuid4().hex}-{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            remove_stage(spark, before)
+        docs, before = spark.read.parquet(path), path
     return STAGES[-1][1](spark, docs, sf_dir)
