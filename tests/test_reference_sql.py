@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from vagus.plans import analysis, beats, exports, hrv, markers, pulse, scr
+from vagus.plans import analysis, beats, exports, hrv, markers, pulse, responses, scr
 from vagus.plans.reference_sql import oracle_queries
 from vagus.streaming import incremental
 
@@ -60,6 +60,8 @@ JOBS = {
     "scr_category_mean_se": scr.scr_category_mean_se_query,
     "pulse_drift_trend": pulse.pulse_drift_trend_query,
     "condition_pulse": pulse.condition_pulse_query,
+    "event_time_course": responses.event_time_course_query,
+    "mother_child_synchrony": responses.mother_child_synchrony_query,
 }
 
 TABLES = ["raw_exports", "marker_sheets", "clock_lengths", "beat_intervals", "corrected_beats", "hrv_results", "participants"]

@@ -9,7 +9,9 @@ correlations and moderation models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagus.functions import study_id
@@ -179,31 +181,35 @@ def correlation_tests(df: DataFrame, variables: list[str], rank: bool = True) ->
     p is the two-sided Student t probability from the regularized incomplete
     beta function of the JVM's Commons Math.
     """
-    rows = _pair_rows(df, variables)
+    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1 :]]
+    tested = df.sparkSession.createDataFrame(pairs, "var1 string, var2 string")
+    return correlation_rows(_pair_rows(df, variables), tested, rank)
+
+
+def correlation_rows(rows: DataFrame, tested: DataFrame, rank: bool = True) -> DataFrame:
+    """The tests of :func:`correlation_tests` for long rows with ``x`` and ``y``, both present.
+
+    ``tested`` names the groups that get a row, found or not; its columns are the keys.
+    """
+    keys = tested.columns
     if rank:
-        rows = average_ranks(rows, ["var1", "var2"], "x", "rx")
-        rows = average_ranks(rows, ["var1", "var2"], "y", "ry")
+        rows = average_ranks(rows, keys, "x", "rx")
+        rows = average_ranks(rows, keys, "y", "ry")
     else:
         rows = rows.withColumns({"rx": F.col("x"), "ry": F.col("y")})
-    g = rows.groupBy("var1", "var2").agg(
+    g = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_sxx("ry", "rx").alias("sxx"),
         F.regr_syy("ry", "rx").alias("syy"),
         F.regr_sxy("ry", "rx").alias("sxy"),
     )
-    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1 :]]
-    g = df.sparkSession.createDataFrame(pairs, "var1 string, var2 string").join(g, ["var1", "var2"], "left")
-    g = g.fillna(0, ["n"])
+    g = tested.join(g, keys, "left").fillna(0, ["n"])
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     g = g.withColumn("r", F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
     testable = (F.col("n") >= 3) & F.col("r").isNotNull() & (F.abs(F.col("r")) < 1)
     g = g.withColumn("df", F.when(F.col("n") >= 2, F.col("n") - 2).cast("double"))
     g = g.withColumn("t", F.when(testable, F.col("r") * F.sqrt(F.col("df") / (1 - F.col("r") * F.col("r")))))
-    beta = F.expr(
-        "java_method('org.apache.commons.math3.special.Beta', 'regularizedBeta', "
-        "df / (df + t * t), df / 2.0D, 0.5D)"
-    )
-    g = g.withColumn("p", F.when(F.col("t").isNotNull(), beta.cast("double")))
+    g = g.withColumn("p", t_probability())
     z = F.lit(1.959964) / F.sqrt(F.col("n") - 3.0)
     interval = (F.col("n") >= 4) & F.col("r").isNotNull()
     g = g.withColumns(
@@ -212,25 +218,30 @@ def correlation_tests(df: DataFrame, variables: list[str], rank: bool = True) ->
             "ci_high": F.when(interval, F.tanh(F.atanh(F.col("r")) + z)),
         }
     )
-    return adjust_fdr(g).select(
-        "var1", "var2", F.col("n").cast("long").alias("n"), "r", "t", "df", "p", "ci_low", "ci_high", "p_adj"
+    return adjust_fdr(g, keys=keys).select(
+        *keys, F.col("n").cast("long").alias("n"), "r", "t", "df", "p", "ci_low", "ci_high", "p_adj"
+    )
+
+
+def t_probability() -> Column:
+    """Two-sided Student t probability of the column ``t`` with ``df`` degrees of freedom; null where ``t`` is."""
+    beta = F.expr(
+        "java_method('org.apache.commons.math3.special.Beta', 'regularizedBeta', "
+        "df / (df + t * t), df / 2.0D, 0.5D)"
     )
+    return F.when(F.col("t").isNotNull(), beta.cast("double"))
 
 
-def adjust_fdr(df: DataFrame, p: str = "p", out: str = "p_adj") -> DataFrame:
-    """Benjamini-Hochberg adjustment over the non-null ``p`` of a small table.
+def adjust_fdr(df: DataFrame, p: str = "p", out: str = "p_adj", keys: Sequence[str] = ("var1", "var2")) -> DataFrame:
+    """Benjamini-Hochberg adjustment over the non-null ``p`` of a small table, whose rows ``keys`` tell apart.
 
     The table holds one row per test, so a window over all rows is fine.
     """
-    tested = df.where(F.col(p).isNotNull())
-    asc = Window.orderBy(p, "var1", "var2")
-    m = Window.partitionBy()
-    down = Window.orderBy(F.desc(p), F.desc("var1"), F.desc("var2")).rowsBetween(Window.unboundedPreceding, 0)
-    adj = tested.withColumns({"_rank": F.row_number().over(asc), "_m": F.count(F.lit(1)).over(m)})
-    adj = adj.withColumn("_raw", F.col(p) * F.col("_m") / F.col("_rank"))
-    adj = adj.withColumn(out, F.least(F.min("_raw").over(down), F.lit(1.0)))
-    adj = adj.select("var1", "var2", out)
-    return df.join(adj, ["var1", "var2"], "left")
+    upward = Window.orderBy(F.asc_nulls_last(p), *keys)
+    down = Window.orderBy(F.desc_nulls_first(p), *[F.desc(k) for k in keys]).rowsBetween(Window.unboundedPreceding, 0)
+    adj = df.withColumn("_raw", F.col(p) * F.count(p).over(Window.partitionBy()) / F.row_number().over(upward))
+    capped = F.least(F.min("_raw").over(down), F.lit(1.0))
+    return adj.withColumn(out, F.when(F.col(p).isNotNull(), capped)).drop("_raw")
 
 
 def baseline_correlation_tests(baseline: DataFrame) -> DataFrame:

@@ -757,6 +757,50 @@ FROM dens_grid g JOIN dens_values d ON d.variable = g.variable AND d.v IS NOT NU
 GROUP BY g.variable, g.k, g.x
 """
 
+EVENT_TIME_COURSE = "WITH " + SIGNALS + "," + BEATS_CTE + """,
+scr_32 AS (
+  SELECT id, session, idx // 8 AS idx, avg(value) AS value FROM signals WHERE measurement = 'SCR' GROUP BY id, session, idx // 8
+),
+levels AS (
+  SELECT 'scr' AS measure, id, session, idx // 32 AS at, avg(value) AS level FROM scr_32 GROUP BY id, session, idx // 32
+  UNION ALL
+  SELECT 'hr', id, session, time, 60000 / avg(ibi) FROM beats WHERE time IS NOT NULL GROUP BY id, session, time
+),
+event_levels AS (
+  SELECT l.measure, m.id, m.session, m.marker, regexp_replace(m.marker_name, ' start', '') AS marker_name,
+         CAST(k AS INTEGER) AS second, l.level
+  FROM clean_markers m, range(-5, 21) r(k), levels l
+  WHERE contains(m.marker_name, ' start') AND l.id = m.id AND l.session = m.session AND l.at = m.time + k
+),
+rest AS (
+  SELECT measure, id, session, marker, avg(level) AS rest FROM event_levels WHERE second < 0 GROUP BY ALL
+),
+people AS (
+  SELECT measure, id, session, marker_name, second, avg(level - rest) AS change
+  FROM event_levels JOIN rest USING (measure, id, session, marker) GROUP BY ALL
+)
+SELECT measure, session, marker_name, second, count(*) AS n, avg(change) AS mean_change,
+       stddev_samp(change) / sqrt(count(*)) AS se
+FROM people WHERE change IS NOT NULL GROUP BY measure, session, marker_name, second
+"""
+
+MOTHER_CHILD_SYNCHRONY = "WITH " + BEATS_CTE + """,
+chosen AS (SELECT id, session, marker_name, min(marker) AS marker FROM asof_segments GROUP BY id, session, marker_name),
+rates AS (
+  SELECT regexp_extract(a.id, '^[0-9]+') AS family, right(a.id, 1) AS role, a.session, a.marker_name,
+         a.time - m.time AS second, 60000 / avg(a.ibi) AS rate
+  FROM asof_segments a JOIN chosen c USING (id, session, marker_name, marker) JOIN clean_markers m USING (id, session, marker)
+  WHERE regexp_full_match(a.id, '[0-9]+[SM]')
+  GROUP BY a.id, a.session, a.marker_name, a.time, m.time
+)
+SELECT s.family, s.session, s.marker_name, CAST(lag AS INTEGER) AS lag, count(*) AS n,
+       CASE WHEN count(*) > 1 AND min(s.rate) < max(s.rate) AND min(m.rate) < max(m.rate) THEN corr(s.rate, m.rate) END AS r
+FROM rates s, range(-5, 6) l(lag), rates m
+WHERE s.role = 'S' AND m.role = 'M' AND s.family = m.family AND s.session = m.session AND s.marker_name = m.marker_name
+  AND m.second = s.second + lag AND s.rate IS NOT NULL AND m.rate IS NOT NULL
+GROUP BY s.family, s.session, s.marker_name, lag
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Map of query name to its reference SQL."""
@@ -809,4 +853,6 @@ def oracle_queries() -> dict[str, str]:
         "ibi_artifact_flags": IBI_ARTIFACT_FLAGS,
         "pulse_drift_trend": PULSE_DRIFT_TREND,
         "condition_pulse": CONDITION_PULSE,
+        "event_time_course": EVENT_TIME_COURSE,
+        "mother_child_synchrony": MOTHER_CHILD_SYNCHRONY,
     }
