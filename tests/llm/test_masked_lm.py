@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import math
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from vagus.llm.masked_lm import learn, log_likelihood, new_weights, numbered, scored_documents
+from vagus.llm.masked_lm import (
+    KNOWN,
+    RARE,
+    learn,
+    learn_words,
+    log_likelihood,
+    new_weights,
+    numbered,
+    scored_documents,
+    with_likelihood,
+    words_of,
+)
 
 
 def test_probabilities_add_up_and_learning_uses_both_sides():
@@ -41,5 +56,29 @@ def test_scores_of_documents(spark):
 
 
 def test_numbers_of_words():
-    ids, sizes = numbered(["A b", None, "zzz"], {"a": 1, "b": 2})
+    ids, sizes = numbered([words_of(t) for t in ("A b", None, "zzz")], {"a": 1, "b": 2})
     assert ids[:8].tolist() == [0, 0, 1, 2, 0, 0, 0, 0] and sizes.tolist() == [2, 0, 1] and ids[8] > 3800
+
+
+@pytest.mark.parametrize("common", [0, 900, 200_000])
+def test_rare_words_count_with_their_own_frequency(spark, common):
+    """Against plain counting, wherever the counts of rare words are looked up; one text has words the corpus lacks."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"W{int(k)}é" for k in rng.exponential(3000, 400)) for _ in range(80)] + ["x" * 500 + " w1é", None, ""]
+    words = learn_words(spark.createDataFrame([(t,) for t in texts], "text string"), common)
+    counts = Counter(w for t in texts for w in words_of(t))
+    assert len(words.known) == KNOWN < len(counts) and len(words.common) <= common
+    rare = Counter({w: n for w, n in counts.items() if w not in words.known})
+    number = lambda w: zlib.crc32(w.encode()) % RARE
+    size = Counter()
+    for w, n in rare.items():
+        size[number(w)] += n + 1
+    asked = [*texts, "never seen w1é w1é"]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(asked)], "doc_id long, text string, n_words string")
+    weights = new_weights()
+    got = {r.doc_id: r for r in with_likelihood(rows, words, weights).collect()}
+    for i, text in enumerate(asked):
+        split = words_of(text)
+        want = log_likelihood(weights, numbered([split], words.known)[0]).sum()
+        want += sum(math.log((rare[w] + 1) / (size[number(w)] + 1)) for w in split if w not in words.known)
+        assert (got[i].n_words, got[i].log_likelihood) == (len(split), pytest.approx(want, rel=1e-5))

@@ -3,6 +3,9 @@
 A network sees the two words on each side of a hidden word and predicts it.  The
 sum of the log-probabilities of all words of a text, each hidden in turn, is its
 pseudo-log-likelihood; text unlike the rest of the corpus scores low per word.
+
+The network tells the most frequent words apart.  All others share a few numbers,
+and each counts with its share of the number it has: its frequency in the corpus.
 """
 
 from __future__ import annotations
@@ -10,9 +13,11 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -27,6 +32,8 @@ WORDS_AT_ONCE = 8192
 LEARNED_AT_ONCE = 1024
 MODELS_AT_ONCE = 16
 COUNTED_AT_ONCE = 200_000
+COMMON = 200_000  # words whose counts every task holds; those of all others are joined
+LONGEST = 64
 
 Weights = dict[str, np.ndarray]
 
@@ -55,11 +62,24 @@ def unpacked(data: bytes) -> Weights:
     return out
 
 
-def numbered(texts: list[str | None], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Vocabulary:
+    """All words of a corpus with their counts."""
+
+    known: dict[str, int]  # words with a number of their own, from 1 on
+    common: dict[str, float]  # log(count + 1) of further frequent words
+    log_sizes: np.ndarray  # of each shared number: log(words + different words + 1)
+    counts: DataFrame  # word, n
+
+
+def words_of(text: str | None) -> list[str]:
+    return (text or "").lower().split()
+
+
+def numbered(texts: list[list[str]], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of all texts in a row, two zeros before, between and behind them, and words per text."""
     ids, sizes = [0, 0], []
-    for text in texts:
-        words = (text or "").lower().split()
+    for words in texts:
         ids.extend([known.get(w) or KNOWN + 1 + zlib.crc32(w.encode("utf-8", "replace")) % RARE for w in words])
         ids.extend((0, 0))
         sizes.append(len(words))
@@ -146,22 +166,46 @@ def learn(weights: Weights, memory: Weights, ids: np.ndarray, rate: float = 0.05
             weights[name] -= rate * value / np.sqrt(memory[name] + 1e-6)
 
 
-def frequent_words(docs: DataFrame) -> dict[str, int]:
-    """Numbers of the most frequent words of the whole corpus, from 1 on."""
+def learn_words(docs: DataFrame, common: int = COMMON) -> Vocabulary:
+    """Count all words of the corpus.
+
+    Tasks get the counts of at most ``common`` words; a smaller number only means
+    that more counts are joined later.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
         for frame in frames:
             for text in frame["text"]:
-                seen.update((text or "").lower().split())
+                seen.update(words_of(text))
                 if len(seen) > COUNTED_AT_ONCE:
                     yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
 
-    counts = in_small_batches(docs).select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
-    return {row.word: i + 1 for i, row in enumerate(top)}
+    counted = in_small_batches(docs).select("text").mapInPandas(count, "word string, n long")
+    counts = checkpointed(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    short = counts.where(F.length("word") <= LONGEST)
+    top = short.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    known = {row.word: i + 1 for i, row in enumerate(top)}
+
+    sizes = np.ones(RARE)
+    number = F.pmod(F.crc32("word"), F.lit(RARE))
+    for row in counts.groupBy(number.alias("number")).agg(F.sum(F.col("n") + 1).alias("size")).collect():
+        sizes[row.number] += row.size
+    for row in top:
+        sizes[zlib.crc32(row.word.encode()) % RARE] -= row.n + 1
+
+    level = F.floor(8 * F.log2("n"))  # a few hundred levels, whatever the corpus
+    least, held = None, 0
+    for row in sorted(short.groupBy(level.alias("level")).agg(F.count("n").alias("words")).collect(), reverse=True):
+        held += row.words
+        if held > common:
+            break
+        least = row.level
+    frequent = short.where(level >= least).collect() if least is not None else []
+    shares = {row.word: float(np.log(row.n + 1)) for row in frequent if row.word not in known}
+    return Vocabulary(known, shares, np.log(sizes), counts)
 
 
 def train(docs: DataFrame, known: dict[str, int], rounds: int = 2) -> Weights:
@@ -181,7 +225,7 @@ def train(docs: DataFrame, known: dict[str, int], rounds: int = 2) -> Weights:
             for frame in frames:
                 texts, part = frame["text"].tolist(), int(frame["part"].iloc[0]) if len(frame) else part
                 for at in range(0, len(texts), 64):
-                    ids, sizes = numbered(texts[at : at + 64], known)
+                    ids, sizes = numbered([words_of(t) for t in texts[at : at + 64]], known)
                     seen += int(sizes.sum())
                     learn(own, memory, ids)
             if seen:
@@ -206,32 +250,54 @@ def train(docs: DataFrame, known: dict[str, int], rounds: int = 2) -> Weights:
     return weights
 
 
-def with_likelihood(docs: DataFrame, known: dict[str, int], weights: Weights) -> DataFrame:
-    """``docs`` with ``n_words``, ``log_likelihood`` and ``per_word``, replacing columns of these names."""
-    names = ["n_words", "log_likelihood", "per_word"]
+def rare_words(words: list[str], known: dict[str, int], common: dict[str, float]) -> tuple[float, list[int]]:
+    """The summed log(count + 1) of words that share a number, and hashes of those whose count is not at hand."""
+    rare = [w for w in words if w not in known]
+    found = [common.get(w, 0.0) for w in rare]
+    rest = [xxhash.xxh64_intdigest(w.encode("utf-8", "replace"), 42) for w, share in zip(rare, found) if not share]
+    return sum(found), [h - (h >> 63 << 64) for h in rest]
 
-    @pandas_udf("n_words long, log_likelihood double, per_word double")
+
+def with_likelihood(docs: DataFrame, words: Vocabulary, weights: Weights) -> DataFrame:
+    """``docs`` without ``text``, but with ``n_words``, ``log_likelihood`` and ``per_word`` (replacing such columns).
+
+    A word that the corpus of ``words`` lacks counts as if one such word were left for each shared number.
+    """
+    known, common, log_sizes = words.known, words.common, words.log_sizes
+
+    @pandas_udf("n_words long, likelihood double, rest array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         out = []
         for at in range(0, len(texts), 64):
-            ids, sizes = numbered(texts.iloc[at : at + 64].tolist(), known)
-            sums = np.append(0, np.cumsum(log_likelihood(weights, ids)))
+            split = [words_of(t) for t in texts.iloc[at : at + 64]]
+            ids, sizes = numbered(split, known)
+            likely = log_likelihood(weights, ids)
+            shared = ids > KNOWN
+            likely[shared] -= log_sizes[ids[shared] - KNOWN - 1]
+            sums = np.append(0, np.cumsum(likely))
             ends = 2 + np.cumsum(sizes + 2) - 2
-            total = sums[ends] - sums[ends - sizes]
-            out.append(pd.DataFrame({"n_words": sizes, "log_likelihood": total, "per_word": total / np.where(sizes, sizes, np.nan)}))
-        return pd.concat(out) if out else pd.DataFrame({n: pd.Series(dtype="float64") for n in names})
-
-    scored = in_small_batches(docs).withColumn("_scored", score("text"))
-    return scored.withColumns({n: F.col(f"_scored.{n}") for n in names}).drop("_scored")
-
-
-def scored_documents(docs: DataFrame) -> DataFrame:
+            shares, rest = zip(*[rare_words(w, known, common) for w in split])
+            out.append(pd.DataFrame({"n_words": sizes, "likelihood": sums[ends] - sums[ends - sizes] + shares, "rest": rest}))
+        return pd.concat(out) if out else pd.DataFrame({n: pd.Series(dtype=object) for n in ("n_words", "likelihood", "rest")})
+
+    scored = in_small_batches(docs).withColumn("_scored", score("text")).drop("text")
+    scored = checkpointed(scored.withColumn("_row", F.monotonically_increasing_id()))
+    counts = words.counts.select(F.xxhash64("word").alias("_word"), F.log(F.col("n") + 1).alias("_share"))
+    rest = scored.select("_row", F.explode("_scored.rest").alias("_word")).join(counts, "_word")
+    found = scored.join(rest.groupBy("_row").agg(F.sum("_share").alias("_shares")), "_row", "left")
+    total = F.col("_scored.likelihood") + F.coalesce("_shares", F.lit(0.0))
+    found = found.withColumns({"n_words": F.col("_scored.n_words"), "log_likelihood": total})
+    per_word = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    return found.withColumn("per_word", per_word).drop("_scored", "_row", "_shares")
+
+
+def scored_documents(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Pseudo-log-likelihood of every document under a model trained on all of them.
 
     Texts that are null or have no word have 0 words, likelihood 0 and a null mean.
     """
-    known = frequent_words(docs)
-    return with_likelihood(docs.select("doc_id", "text"), known, train(docs, known)).drop("text")
+    words = learn_words(docs, common)
+    return with_likelihood(docs.select("doc_id", "text"), words, train(docs, words.known))
 
 
 def score_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:
