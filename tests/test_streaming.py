@@ -100,6 +100,36 @@ def test_only_touched_keys_are_recomputed_and_emptied_ones_go(spark, tmp_path):
     assert seen == [{"a", "b"}, {"a"}, {"b"}, {"a"}, {"b"}]
 
 
+def test_merged_changes_read_the_same(spark, tmp_path):
+    """Merging drops what later batches replaced; batches, replays and unfinished merges go on from there."""
+    store = incremental.BucketedStore(spark, str(tmp_path), ["id"])
+    schema = "id string, v long"
+
+    def batch(rows, epoch):
+        touched = store.stage("t", spark.createDataFrame(rows, schema), epoch)
+        store.replace(store.staged("t", schema, touched).groupBy("id").agg(F.sum("v").alias("v")).where("v > 0"), touched)
+
+    rows = lambda: {tuple(r) for r in store.published(schema).collect()}
+    batch([("a", 1), ("b", 2), ("c", 3)], 0)
+    assert not store.merge_due() and store.superseded() == []
+    for epoch, change in enumerate([("a", 4), ("b", -2), ("a", 1)], 1):
+        batch([change], epoch)
+    assert store.merge_due(few=4) and not store.merge_due(few=5)
+    reader, before = store.published(schema), rows()
+    store.merge_changes()
+    assert rows() == before == {("a", 6), ("c", 3)}
+    assert spark.read.parquet(store.product_path).where("_live").count() == 2
+    assert store.superseded() == [str(tmp_path / "product")] and not store.merge_due(few=1)
+    batch([("b", 9)], 4)
+    batch([("a", 1)], 3)
+    assert rows() == {("a", 6), ("b", 9), ("c", 3)}
+    (tmp_path / "product-7").mkdir()
+    assert rows() == {("a", 6), ("b", 9), ("c", 3)}
+    store.merge_changes()
+    assert store.product_path.endswith("product-8") and rows() == {("a", 6), ("b", 9), ("c", 3)}
+    assert {tuple(r) for r in reader.collect()} == before
+
+
 def test_no_stage_is_left_behind(spark, root):
     """Neither batches nor a failed block leave the tables they staged."""
     folder = spark.conf.get("spark.checkpoint.dir")

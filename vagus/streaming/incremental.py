@@ -13,6 +13,9 @@ its key (a recording, a participant), so a batch is handled by
    the keys; nothing stored before is rewritten.
 
 A reader takes the rows of each key from the last change that has a mark for it.
+Once the changes outweigh what they change, they are merged into a new copy of
+the product.  Earlier copies stay, as others may still read them;
+``BucketedStore.superseded`` names those that can go.
 
 Progress is checkpointed by the streaming engine; a restart resumes from
 the last committed batch.  After all rows are processed, the stored product
@@ -42,6 +45,9 @@ from vagus.session import temporary_stages
 from vagus.sources.tables import SCHEMAS
 
 BUCKETS = 64
+FEW_CHANGES = 16
+MANY_CHANGES = 1024
+MERGED = "merged"
 
 
 def bucket_of(cols: Sequence[str], buckets: int = BUCKETS):
@@ -71,7 +77,29 @@ class BucketedStore:
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = BUCKETS):
         self.spark, self.root, self.key, self.buckets = spark, root, list(key), buckets
-        self.product_path = os.path.join(root, "product")
+
+    def _found(self, pattern: str) -> list[str]:
+        """Names of the folders below the store that match ``pattern``, on whatever storage it lies."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, pattern))
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [f.getPath().toString() for f in found or []]
+
+    def _bytes(self, folder: str) -> int:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+    def copies(self) -> list[str]:
+        """Names of the product's copies, oldest first; one that was not finished doesn't count."""
+        done = sorted(int(os.path.dirname(p).rsplit("-", 1)[1]) for p in self._found("product-*/_SUCCESS"))
+        return ["product", *[f"product-{n}" for n in done]]
+
+    @property
+    def product_path(self) -> str:
+        return os.path.join(self.root, self.copies()[-1])
+
+    def superseded(self) -> list[str]:
+        """Folders that new readers no longer use."""
+        return [os.path.join(self.root, name) for name in self.copies()[:-1]]
 
     def staging_path(self, name: str) -> str:
         return os.path.join(self.root, "staging", name)
@@ -121,13 +149,41 @@ class BucketedStore:
             .parquet(self.product_path)
         )
 
+    def _current(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that count, and the last mark of each key."""
+        last = changes.where("not _live").groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        return changes.where("_live").join(last, [*self.key, "_version"], "left_semi"), last
+
     def published(self, schema: str) -> DataFrame:
         """The stored product with its declared columns (empty before any batch)."""
         changes = self.changes(schema)
         if changes is None:
             return self.spark.createDataFrame([], schema)
-        last = changes.where("not _live").groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        return changes.where("_live").join(last, [*self.key, "_version"], "left_semi").drop("_live", "_version", "_batch")
+        return self._current(changes)[0].drop("_live", "_version", "_batch")
+
+    def merge_due(self, few: int = FEW_CHANGES, many: int = MANY_CHANGES) -> bool:
+        """Whether the changes since the last merge outweigh the rest, or are too many to open.
+
+        Each merge then at least doubles the table or follows ``many`` batches,
+        so rewriting stays cheap beside the batches themselves.
+        """
+        folders = self._found(f"{self.copies()[-1]}/_batch=*")
+        changes = [f for f in folders if not f.endswith(f"={MERGED}")]
+        if len(changes) < few or len(changes) >= many:
+            return len(changes) >= few
+        return 2 * sum(map(self._bytes, changes)) >= sum(map(self._bytes, folders))
+
+    def merge_changes(self) -> None:
+        """Write what counts of all stored changes as a new copy of the product, which readers use from then on.
+
+        Not to be called while a batch is being stored.  A merge that fails leaves
+        the old copy in use, and the next one takes another name.
+        """
+        rows, last = self._current(self.spark.read.parquet(self.product_path))
+        merged = rows.drop("_batch").unionByName(last.withColumn("_live", F.lit(False)), allowMissingColumns=True)
+        taken = [int(p.rsplit("-", 1)[1]) for p in self._found("product-*")]
+        path = os.path.join(self.root, f"product-{max(taken, default=0) + 1}")
+        merged.withColumn("_batch", F.lit(MERGED)).write.partitionBy("_batch").parquet(path)
 
 
 def run(
@@ -145,6 +201,8 @@ def run(
             if touched.buckets:
                 with temporary_stages(spark):
                     store.replace(recompute(touched), touched)
+                if store.merge_due():
+                    store.merge_changes()
 
         stream = (
             spark.readStream.schema(SCHEMAS[src.name])
