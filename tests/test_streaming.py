@@ -40,17 +40,17 @@ def test_marker_upsert_equals_batch_and_survives_restart(spark, root):
     sheets = _landing(spark, root, "marker_sheets", 4, 1)
     clocks = _landing(spark, root, "clock_lengths", 2, 2)
     work = incremental.work_folder(spark, "markers-test")
-    got = incremental.marker_table_upsert(spark, sheets, clocks, work)
+    got = incremental.marker_table_upsert(spark, sheets, clocks, work, max_files_per_trigger=1)
     want = markers.clean_markers_query(spark, root)
     assert _rows(got) == _rows(want)
-    again = incremental.marker_table_upsert(spark, sheets, clocks, work)
+    again = incremental.marker_table_upsert(spark, sheets, clocks, work, max_files_per_trigger=1)
     assert _rows(again) == _rows(want)
 
 
 def test_export_ingest_equals_unified_table(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     raw = _landing(spark, root, "raw_exports", 3, 3)
-    got = incremental.export_stream_ingest(spark, raw, incremental.work_folder(spark, "exports-test"))
+    got = incremental.export_stream_ingest(spark, raw, incremental.work_folder(spark, "exports-test"), max_files_per_trigger=1)
     want = exports.unify_recordings_query(spark, root)
     assert _rows(got) == _rows(want)
 
@@ -59,7 +59,8 @@ def test_hrv_incremental_equals_summary(spark, root):
     beats = _landing(spark, root, "corrected_beats", 3, 4)
     sheets = _landing(spark, root, "marker_sheets", 2, 5)
     clocks = _landing(spark, root, "clock_lengths", 1, 6)
-    got = incremental.hrv_summary_incremental(spark, beats, sheets, clocks, incremental.work_folder(spark, "hrv-test"))
+    work = incremental.work_folder(spark, "hrv-test")
+    got = incremental.hrv_summary_incremental(spark, beats, sheets, clocks, work, max_files_per_trigger=1)
     want = hrv.hrv_summary_query(spark, root)
     assert _rows(got) == _rows(want)
 
@@ -69,11 +70,36 @@ def test_scr_upsert_equals_reactivity(spark, data_root):
     raw = _landing(spark, root, "raw_exports", 2, 7)
     sheets = _landing(spark, root, "marker_sheets", 2, 8)
     clocks = _landing(spark, root, "clock_lengths", 1, 9)
-    got = incremental.scr_event_upsert(spark, raw, sheets, clocks, incremental.work_folder(spark, "scr-test"))
+    work = incremental.work_folder(spark, "scr-test")
+    got = incremental.scr_event_upsert(spark, raw, sheets, clocks, work, max_files_per_trigger=1)
     want = scr.scr_reactivity_query(spark, root)
     assert _rows(got) == _rows(want)
 
 
+def _counted(monkeypatch):
+    """Names of the batches for which a product is recomputed."""
+    batches, plain = [], incremental.BucketedStore.replace
+    monkeypatch.setattr(
+        incremental.BucketedStore, "replace", lambda self, rows, touched: (batches.append(touched.batch), plain(self, rows, touched))[1]
+    )
+    return batches
+
+
+def test_many_files_make_one_batch(spark, root, monkeypatch):
+    """Recomputations don't grow with the number of files, and later files still count."""
+    batches = _counted(monkeypatch)
+    beats = _landing(spark, root, "corrected_beats", 5, 4)
+    sheets = _landing(spark, root, "marker_sheets", 3, 5)
+    clocks = _landing(spark, root, "clock_lengths", 2, 6)
+    work = incremental.work_folder(spark, "hrv-files-test")
+    first = beats.replace("part*", "part[0-2]")
+    assert incremental.hrv_summary_incremental(spark, first, sheets, clocks, work).count() > 0
+    assert batches == ["corrected_beats-0"]
+    got = incremental.hrv_summary_incremental(spark, beats, sheets, clocks, work)
+    assert batches == ["corrected_beats-0", "corrected_beats-1"]
+    assert _rows(got) == _rows(hrv.hrv_summary_query(spark, root))
+
+
 def test_only_touched_keys_are_recomputed_and_emptied_ones_go(spark, tmp_path):
     """All keys share one bucket; a batch still leaves the stored rows of others as they are, and may be replayed."""
     store = incremental.BucketedStore(spark, str(tmp_path), ["id"], buckets=1)

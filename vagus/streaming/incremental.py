@@ -29,19 +29,19 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagus.operators.stats import drop_outliers
-from vagus.plans.exports import export_files, unify_recordings
+from vagus.plans.exports import RECORDING, export_keys, unify_recordings
 from vagus.plans.beats import segment_metrics
 from vagus.plans.hrv import CORRECTED_FILE_PATTERN, SEGMENT, filtered_segments, marker_names, segment_keys_by_file
 from vagus.plans.markers import clean_markers
 from vagus.plans.scr import scr_downsampled, scr_events, scr_labelled_samples, scr_reactivity
-from vagus.session import temporary_stages
+from vagus.session import materialize, temporary_stages
 from vagus.sources.tables import SCHEMAS
 
 BUCKETS = 64
@@ -107,7 +107,8 @@ class BucketedStore:
     def stage(self, name: str, rows: DataFrame, epoch: int) -> Touched:
         staged = rows.withColumn("_bucket", bucket_of(self.key, self.buckets)).withColumn("_epoch", F.lit(epoch))
         (
-            staged.write.mode("overwrite")
+            staged.hint("rebalance", "_bucket")  # few files a bucket; large buckets are split
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_bucket", "_epoch")
             .parquet(self.staging_path(name))
@@ -116,6 +117,9 @@ class BucketedStore:
         buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
         return Touched(batch.select(*self.key).distinct(), buckets, f"{name}-{epoch}")
 
+    def has_staged(self, name: str) -> bool:
+        return bool(self._found(os.path.join("staging", name, "_bucket=*")))
+
     def staged(self, name: str, schema: str, touched: Touched) -> DataFrame:
         try:
             rows = self.spark.read.parquet(self.staging_path(name))
@@ -191,26 +195,31 @@ def run(
     store: BucketedStore,
     sources: Sequence[Source],
     recompute: Callable[[Touched], DataFrame],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Stream every source to completion, updating the store batch by batch."""
+    """Stream every source to completion, updating the store batch by batch.
+
+    All files that have arrived since the last run make one batch, so the number
+    of recomputations doesn't grow with the number of files.  A limit on the files
+    of a batch divides them.  The last source holds what the product's rows are
+    made from: until some of it has arrived, batches of the others are only staged.
+    """
     for src in sources:
 
         def handle(batch: DataFrame, epoch: int, src: Source = src) -> None:
             touched = store.stage(src.name, src.keyed(batch), epoch)
-            if touched.buckets:
+            if touched.buckets and store.has_staged(sources[-1].name):
                 with temporary_stages(spark):
+                    touched = replace(touched, keys=materialize(touched.keys, "touched"))
                     store.replace(recompute(touched), touched)
                 if store.merge_due():
                     store.merge_changes()
 
-        stream = (
-            spark.readStream.schema(SCHEMAS[src.name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(src.path)
-        )
+        reader = spark.readStream.schema(SCHEMAS[src.name])
+        if max_files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         query = (
-            stream.writeStream.foreachBatch(handle)
+            reader.parquet(src.path).writeStream.foreachBatch(handle)
             .option("checkpointLocation", os.path.join(store.root, "progress", src.name))
             .trigger(availableNow=True)
             .start()
@@ -237,8 +246,8 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def _export_keys(batch: DataFrame) -> DataFrame:
-    keys = export_files(batch).select("file_path", "id", "session", "measurement")
-    return batch.join(keys, ["file_path"], "left")
+    keys = export_keys()
+    return batch.withColumns({name: keys[name] for name in RECORDING})
 
 
 def _by_id(batch: DataFrame) -> DataFrame:
@@ -257,7 +266,9 @@ def _export_id(batch: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
-def export_stream_ingest(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
+def export_stream_ingest(
+    spark: SparkSession, raw_path: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The unified signal table, kept current as export lines arrive."""
     store = BucketedStore(spark, root, ["id", "session", "measurement"])
 
@@ -265,11 +276,13 @@ def export_stream_ingest(spark: SparkSession, raw_path: str, root: str) -> DataF
         raw = store.staged("raw_exports", SCHEMAS["raw_exports"], touched)
         return unify_recordings(raw)
 
-    run(spark, store, [Source("raw_exports", raw_path, _export_keys)], recompute)
+    run(spark, store, [Source("raw_exports", raw_path, _export_keys)], recompute, max_files_per_trigger)
     return store.published("id string, session string, measurement string, idx long, time double, value double")
 
 
-def marker_table_upsert(spark: SparkSession, sheets_path: str, clocks_path: str, root: str) -> DataFrame:
+def marker_table_upsert(
+    spark: SparkSession, sheets_path: str, clocks_path: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The clean marker table, with whole participants recomputed on arrival."""
     store = BucketedStore(spark, root, ["id"])
 
@@ -278,12 +291,14 @@ def marker_table_upsert(spark: SparkSession, sheets_path: str, clocks_path: str,
         clocks = store.staged("clock_lengths", SCHEMAS["clock_lengths"], touched)
         return clean_markers(sheets, clocks)
 
-    sources = [Source("marker_sheets", sheets_path, _by_id), Source("clock_lengths", clocks_path, _by_id)]
-    run(spark, store, sources, recompute)
+    sources = [Source("clock_lengths", clocks_path, _by_id), Source("marker_sheets", sheets_path, _by_id)]
+    run(spark, store, sources, recompute, max_files_per_trigger)
     return store.published("id string, session string, time int, marker_name string, marker int")
 
 
-def scr_event_upsert(spark: SparkSession, raw_path: str, sheets_path: str, clocks_path: str, root: str) -> DataFrame:
+def scr_event_upsert(
+    spark: SparkSession, raw_path: str, sheets_path: str, clocks_path: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The skin-conductance reactivity table, replaced per participant on arrival."""
     store = BucketedStore(spark, root, ["id"])
 
@@ -297,11 +312,11 @@ def scr_event_upsert(spark: SparkSession, raw_path: str, sheets_path: str, clock
         return scr_reactivity(events).drop("first_marker")
 
     sources = [
-        Source("raw_exports", raw_path, _export_id),
-        Source("marker_sheets", sheets_path, _by_id),
         Source("clock_lengths", clocks_path, _by_id),
+        Source("marker_sheets", sheets_path, _by_id),
+        Source("raw_exports", raw_path, _export_id),
     ]
-    run(spark, store, sources, recompute)
+    run(spark, store, sources, recompute, max_files_per_trigger)
     return store.published(
         "id string, session string, marker_name string, scr_increase double, scr_reactivity double, "
         "scr_increase_std double, order_scr_increase int"
@@ -309,7 +324,12 @@ def scr_event_upsert(spark: SparkSession, raw_path: str, sheets_path: str, clock
 
 
 def hrv_summary_incremental(
-    spark: SparkSession, corrected_path: str, sheets_path: str, clocks_path: str, root: str
+    spark: SparkSession,
+    corrected_path: str,
+    sheets_path: str,
+    clocks_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-segment metrics stored by key; the three-sigma rule runs over the full store."""
     store = BucketedStore(spark, root, ["id"])
@@ -323,11 +343,11 @@ def hrv_summary_incremental(
         return metrics.join(marker_names(clean_markers(sheets, clocks)), SEGMENT, "left")
 
     sources = [
-        Source("corrected_beats", corrected_path, _corrected_keys),
-        Source("marker_sheets", sheets_path, _by_id),
         Source("clock_lengths", clocks_path, _by_id),
+        Source("marker_sheets", sheets_path, _by_id),
+        Source("corrected_beats", corrected_path, _corrected_keys),
     ]
-    run(spark, store, sources, recompute)
+    run(spark, store, sources, recompute, max_files_per_trigger)
     stored = store.published(
         "id string, session string, marker int, rmssd double, meanhr double, marker_name string"
     )
