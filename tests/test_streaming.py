@@ -167,3 +167,14 @@ def test_no_stage_is_left_behind(spark, root):
         assert materialize(spark.range(3)).count() == 3 and stages() > before
         raise ValueError
     assert stages() == before
+
+
+def test_changes_are_written_and_read_without_sorting_or_joining(spark, tmp_path):
+    """A first load is the whole product: nothing in it can be out of date."""
+    store = incremental.BucketedStore(spark, str(tmp_path), ["id"])
+    touched = store.stage("t", spark.createDataFrame([("a", 1), ("b", 2)], "id string, v long"), 0)
+    store.replace(store.staged("t", "id string, v long", touched), touched)
+    assert (tmp_path / "product" / "_batch=t-0" / "_SUCCESS").exists()
+    got = store.published("id string, v long")
+    assert "Join" not in got._jdf.queryExecution().toString()
+    assert {tuple(r) for r in got.collect()} == {("a", 1), ("b", 2)}

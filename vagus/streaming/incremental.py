@@ -145,13 +145,9 @@ class BucketedStore:
         version = 1 + ((before.agg(F.max("_version")).first()[0] or 0) if before is not None else 0)
         rows = product.withColumn("_live", F.lit(True))
         rows = rows.unionByName(touched.keys.withColumn("_live", F.lit(False)), allowMissingColumns=True)
-        (
-            rows.withColumns({"_version": F.lit(version).cast("long"), "_batch": F.lit(touched.batch)})
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(self.product_path)
-        )
+        # Written to its own folder at once: a partitioned write would sort all rows by the name of the batch.
+        path = os.path.join(self.product_path, f"_batch={touched.batch}")
+        rows.withColumn("_version", F.lit(version).cast("long")).write.mode("overwrite").parquet(path)
 
     def _current(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that count, and the last mark of each key."""
@@ -163,7 +159,9 @@ class BucketedStore:
         changes = self.changes(schema)
         if changes is None:
             return self.spark.createDataFrame([], schema)
-        return self._current(changes)[0].drop("_live", "_version", "_batch")
+        only = len(self._found(f"{self.copies()[-1]}/_batch=*")) == 1  # then nothing stored is out of date
+        rows = changes.where("_live") if only else self._current(changes)[0]
+        return rows.drop("_live", "_version", "_batch")
 
     def merge_due(self, few: int = FEW_CHANGES, many: int = MANY_CHANGES) -> bool:
         """Whether the changes since the last merge outweigh the rest, or are too many to open.
