@@ -39,6 +39,11 @@ def block_of(order: Column | str, rows: int = DEFAULT_BLOCK_ROWS) -> Column:
     return F.floor(c / F.lit(rows)).cast("long")
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks to deal ``rows`` rows to by block, so that a task's share doesn't grow with the input."""
+    return 1 + 2 * rows // DEFAULT_BLOCK_ROWS
+
+
 def _names(cols: Sequence[str] | str) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -208,7 +213,7 @@ def centered_moving_mean(
     staged = with_halo(df, idx, before + 1, after, block_rows)
     # Sums of differences from one value of the series: exactly 0 where it is flat.
     level = df.groupBy(*keys).agg(F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(idx))).alias("_level"))
-    staged = attach(staged, level, keys)
+    staged = attach(staged, level, keys).repartition(tasks_for(df.count()), *keys, "_blk")
     v = F.col(col) - F.col("_level")
     w_run = Window.partitionBy(*keys, "_blk").orderBy(idx).rowsBetween(_BEFORE, 0)
     w_all = Window.partitionBy(*keys, "_blk")
