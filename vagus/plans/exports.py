@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagus.functions import base_name, parse_number, regex_group
-from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of, previous_values, running_sums
+from vagus.operators.series import DEFAULT_BLOCK_ROWS, block_of, previous_values, running_sums, tasks_for
 from vagus.session import materialize
 from vagus.sources.tables import read_table
 
@@ -75,12 +75,18 @@ def export_lines(raw_exports: DataFrame) -> DataFrame:
 
 
 def distinct_data_lines(raw_exports: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Distinct data lines with their position ``_row`` in a (file, block of line number)."""
-    lines = export_lines(raw_exports.where(F.col("line_no") > PREAMBLE_LINES))
+    """Distinct data lines with their position ``_row`` in a (file, block of line number).
+
+    Copies of a line follow one another in line order, so the sort that numbers the
+    lines also finds them.
+    """
+    data = raw_exports.where(F.col("line_no") > PREAMBLE_LINES)
+    lines = export_lines(data)
     lines = lines.select("file_path", "line_no", "time", "value", block_of("line_no", block_rows).alias("_blk"))
-    lines = lines.repartition("file_path", "_blk").dropDuplicates(["file_path", "_blk", "line_no"])
+    lines = lines.repartition(tasks_for(data.count()), "file_path", "_blk")
     within = Window.partitionBy("file_path", "_blk").orderBy("line_no")
-    return lines.withColumn("_row", F.row_number().over(within))
+    lines = lines.withColumns({"_row": F.dense_rank().over(within), "_before": F.lag("line_no").over(within)})
+    return lines.where(F.col("_before").isNull() | (F.col("_before") != F.col("line_no"))).drop("_before")
 
 
 def block_offsets(lines: DataFrame) -> DataFrame:
@@ -128,7 +134,8 @@ def unify_recordings(raw_exports: DataFrame, block_rows: int = DEFAULT_BLOCK_ROW
     recording is a table with one row per block.
     """
     lines = materialize(distinct_data_lines(raw_exports, block_rows), "export-lines")
-    return lines.join(block_offsets(lines), ["file_path", "_blk"]).select(
+    places = materialize(block_offsets(lines), "export-blocks")
+    return lines.join(places, ["file_path", "_blk"]).select(
         *RECORDING,
         (F.col("_first") + F.col("_row") - 1).cast("long").alias("idx"),
         (F.col("time") + F.col("_shift")).alias("time"),
@@ -168,10 +175,14 @@ def export_file_inventory(raw_exports: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(raw_exports: DataFrame, measurement: str) -> DataFrame:
+    """Export lines of one measurement."""
+    return raw_exports.where(F.col("file_path").rlike(rf"_{measurement}(_[1-9][0-9]*)?\.txt$"))
+
+
 def signals(spark: SparkSession, root: str, measurement: str) -> DataFrame:
     """Recordings of one measurement; lines of other exports are left out before any work on them."""
-    raw = read_table(spark, root, "raw_exports")
-    raw = raw.where(F.col("file_path").rlike(rf"_{measurement}(_[1-9][0-9]*)?\.txt$"))
+    raw = lines_of(read_table(spark, root, "raw_exports"), measurement)
     return unify_recordings(raw).where(F.col("measurement") == measurement).drop("measurement")
 
 
