@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagus.operators.stats import drop_outliers
-from vagus.plans.exports import RECORDING, export_keys, unify_recordings
+from vagus.plans.exports import RECORDING, export_keys, lines_of, unify_recordings
 from vagus.plans.beats import segment_metrics
 from vagus.plans.hrv import CORRECTED_FILE_PATTERN, SEGMENT, filtered_segments, marker_names, segment_keys_by_file
 from vagus.plans.markers import clean_markers
@@ -257,8 +257,8 @@ def _corrected_keys(batch: DataFrame) -> DataFrame:
     return keyed.select("file_name", "line_no", "ibi", "id")
 
 
-def _export_id(batch: DataFrame) -> DataFrame:
-    return _export_keys(batch).select("file_path", "line_no", "line", "id")
+def _scr_export_id(batch: DataFrame) -> DataFrame:
+    return _export_keys(lines_of(batch, "SCR")).select("file_path", "line_no", "line", "id")
 
 
 # ------------------------------------------------------------------ jobs
@@ -312,7 +312,7 @@ def scr_event_upsert(
     sources = [
         Source("clock_lengths", clocks_path, _by_id),
         Source("marker_sheets", sheets_path, _by_id),
-        Source("raw_exports", raw_path, _export_id),
+        Source("raw_exports", raw_path, _scr_export_id),
     ]
     run(spark, store, sources, recompute, max_files_per_trigger)
     return store.published(
