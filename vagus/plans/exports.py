@@ -45,11 +45,6 @@ def export_keys() -> dict[str, Column]:
     }
 
 
-def export_files(raw_exports: DataFrame) -> DataFrame:
-    """One row per export file with the keys in its name."""
-    return raw_exports.select("file_path").distinct().withColumns(export_keys())
-
-
 def export_lines(raw_exports: DataFrame) -> DataFrame:
     """Parse the fields of every export line (no rows are removed).
 
