@@ -83,3 +83,11 @@ def test_odd_rows(spark):
     removed = {(r.doc_id, r.n_removed) for r in got}
     assert (2, len(text)) in removed and (None, 0) in removed and len({n for d, n in removed if d == 1}) == 1
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_filtered_texts_are_cut_once(spark):
+    docs = spark.createDataFrame([(1, "some words " * 20), (2, None)], "doc_id long, text string")
+    kept = without_repeats(docs, with_text=True).where("n_removed < n_bytes or n_bytes = 0")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.n_bytes) for r in kept.collect()) == [(1, 220), (2, 0)]

@@ -22,7 +22,7 @@ from vagus.llm.blocks import checkpointed, in_small_batches, split_join
 
 LENGTH = 100
 GRAM = 32
-BYTES_AT_ONCE = 1 << 19
+BYTES_AT_ONCE = 1 << 17
 REGIONS_IN_LOT = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTOR = np.uint64(0xD1342543DE82EF95)
@@ -84,7 +84,7 @@ def regions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(owner[start], prepend=-1) != 0))
     count = np.diff(np.append(new, len(start)))
     first, anchor = start[new], anchor[new]
-    power, inverse = powers(1 << max(20, len(data).bit_length()))
+    power, inverse = powers(1 << max(18, len(data).bit_length()))
     sums = np.append(np.uint64(0), np.cumsum(eight * power[: len(data)]))
     stop = first + count + LENGTH - 1 - 7
     content = mixed((sums[stop] - sums[first]) * inverse[first]) ^ (count.astype(np.uint64) * MIX)
@@ -303,6 +303,8 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             rows.append((len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
+    # Otherwise a filter on the result would run the function a second time, in Python processes of its own.
+    cut = cut.asNondeterministic()
     joined = by_id.join(repeated_spans(texts, by_id), ["doc_id", "version"], "left")
     joined = joined.select("doc_id", F.col("version").alias("text_version"), cut("data", "spans").alias("r"))
     result = joined.select("doc_id", "text_version", "r.*")
