@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from vagus.operators import series
 from vagus.plans.exports import distinct_data_lines
-from vagus.plans.pulse import pulse_drift_trend
+from vagus.plans.pulse import pulse_drift_trend, same_positions
 
 
 def test_export_lines_are_dealt_by_their_number(spark, monkeypatch):
@@ -25,3 +25,11 @@ def test_moving_mean_is_dealt_by_the_number_of_samples(spark, monkeypatch):
     got = pulse_drift_trend(sig)
     assert got.rdd.getNumPartitions() == 1 + 2 * 1000 // 100
     assert got.where("corrected = 0").count() == 1000
+
+
+def test_signals_are_compared_in_tasks_by_the_number_of_samples(spark, monkeypatch):
+    monkeypatch.setattr(series, "DEFAULT_BLOCK_ROWS", 100)
+    sig = spark.range(1000).selectExpr("'001S' id", "'AAP' session", "id idx", "double(id) value")
+    got = same_positions(sig, sig.selectExpr("id", "session", "idx", "value + 1 value"))
+    assert got.rdd.getNumPartitions() == 1 + 2 * 1000 // 100
+    assert got.where("late - early = 1").count() == 1000

@@ -28,6 +28,7 @@ from vagus.operators.series import (
     position_index,
     previous_values,
     running_sums,
+    tasks_for,
 )
 from vagus.operators.splines import BLOCK_KNOTS, spline_pieces, spline_value
 from vagus.plans.beats import (
@@ -207,6 +208,16 @@ def hrv_from_raw_pulse(sig: DataFrame, markers: DataFrame, n: int = 30, threshol
     )
 
 
+def same_positions(early: DataFrame, late: DataFrame) -> DataFrame:
+    """Values of two signals side by side (``early`` and ``late``), joined in tasks of bounded size."""
+    tasks = tasks_for(early.count())
+    sides = [
+        signal.select(*REC, "idx", F.col("value").alias(name)).repartition(tasks, *REC, "idx")
+        for name, signal in (("early", early), ("late", late))
+    ]
+    return sides[0].join(sides[1], [*REC, "idx"])
+
+
 def drift_order_check(sig: DataFrame, from_hz: int = 256, to_hz: int = 128) -> DataFrame:
     """Does it matter whether drift is removed before or after downsampling?
 
@@ -219,9 +230,8 @@ def drift_order_check(sig: DataFrame, from_hz: int = 256, to_hz: int = 128) -> D
     late = centered_moving_mean(downsample(sig, REC, from_hz, to_hz), "value", REC, "idx", to_hz, "trend")
     late = late.select(*REC, "idx", "time", (F.col("value") - F.col("trend")).alias("value"))
     late = materialize(late, "downsampling-first")
-    both = early.join(late.select(*REC, "idx", F.col("value").alias("_late")), [*REC, "idx"])
-    gap = F.col("_late") - F.col("value")
-    out = both.groupBy(*REC).agg(
+    gap = F.col("late") - F.col("early")
+    out = same_positions(early, late).groupBy(*REC).agg(
         F.count(gap).alias("n"), F.sqrt(F.avg(gap * gap)).alias("rms_difference"), F.max(F.abs(gap)).alias("max_difference")
     )
     for name, signal in (("peaks_protocol", early), ("peaks_script", late)):
