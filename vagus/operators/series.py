@@ -40,8 +40,11 @@ def block_of(order: Column | str, rows: int = DEFAULT_BLOCK_ROWS) -> Column:
 
 
 def tasks_for(rows: int) -> int:
-    """How many tasks to deal ``rows`` rows to by block, so that a task's share doesn't grow with the input."""
-    return 1 + 2 * rows // DEFAULT_BLOCK_ROWS
+    """How many tasks to deal ``rows`` rows to by block, so that a task's share doesn't grow with the input.
+
+    At least two, as Spark drops the keys when it deals rows to a single task.
+    """
+    return max(2, 1 + 2 * rows // DEFAULT_BLOCK_ROWS)
 
 
 def _names(cols: Sequence[str] | str) -> list[str]:
